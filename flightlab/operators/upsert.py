@@ -18,10 +18,11 @@ work proportional to that file, not to the whole table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightlab.plans.storage import materialize
 from flightlab.sources.schema import MODEL_COLUMNS
 
 DAILY_KEY = ["flight_date", "UniqueCarrier", "Origin"]
@@ -38,16 +39,27 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_file_rows(clean_rows: DataFrame, target: str) -> None:
-    """Merge the clean rows of one or more delivered files into the (src_file, src_line) table.
+    """Upsert the clean rows of one or more delivered files into the (src_file, src_line) table.
 
-    Rows of a file replace that file's previous rows; within the batch one row
-    per key is kept (a file loaded twice carries identical copies).
+    ``clean_rows`` carries ``loaded_at``.  For every key the row of the latest load
+    wins; keys already in the table and absent from the new rows are kept.  Only
+    the partitions of the files in ``clean_rows`` are read and rewritten, and the
+    merged rows are materialized before the partition overwrite, so the job never
+    reads a partition while replacing it.  Re-running the same files changes nothing.
     """
-    rows = clean_rows.dropDuplicates(["src_file", "src_line"]).select(
-        "src_line", *MODEL_COLUMNS, "src_file"
-    )
+    spark = clean_rows.sparkSession
+    new_rows = clean_rows.select("src_file", "src_line", *MODEL_COLUMNS, "loaded_at")
+    merged = new_rows
+    if _path_exists(spark, target):
+        files = new_rows.select("src_file").distinct()
+        existing = spark.read.parquet(target).join(files, "src_file", "left_semi")
+        merged = existing.select(*new_rows.columns).unionByName(new_rows)
+    # One row per key: copies of a key come from the loads of one file, a handful at most.
+    latest = Window.partitionBy("src_file", "src_line").orderBy(F.col("loaded_at").desc())
+    merged = merged.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
     (
-        rows.write.mode("overwrite")
+        materialize(merged)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("src_file")
         .parquet(target)
@@ -105,7 +117,25 @@ def merge_daily_batch(clean_rows: DataFrame, target: str, batch_id: str) -> None
 
     The batch's partial sums overwrite the batch's own delta partition only.
     """
-    partials = daily_partials(clean_rows).withColumn("batch", F.lit(batch_id))
+    merge_daily_batches(clean_rows.withColumn("batch", F.lit(batch_id)), target)
+
+
+def merge_daily_batches(clean_rows: DataFrame, target: str) -> None:
+    """Merge several batches at once; ``clean_rows`` names each row's batch in ``batch``.
+
+    Each batch still gets its own delta partition (one job writes them all), so
+    the table is the same as after merging the batches one at a time.
+    """
+    partials = (
+        clean_rows.withColumn("flight_date", flight_date())
+        .where(F.col("flight_date").isNotNull())
+        .groupBy("batch", *DAILY_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.sum("ArrDelay").cast("long").alias("arr_delay_sum"),
+            F.count_if(F.col("ArrDelay") >= 15).alias("late_flights"),
+        )
+    )
     (
         partials.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -511,33 +511,29 @@ def takeoff_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ keyed upserts
 
 
-def _file_batches(spark, data_dir) -> list:
-    """Delivered files in load order: (src_file, loaded_at), one small row per file."""
-    return (
-        _raw(spark, data_dir)
-        .groupBy("src_file", "loaded_at")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("loaded_at", "src_file")
-        .collect()
-    )
-
-
 def flight_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each delivered file, in load order, into the (src_file, src_line) clean table."""
+    """Upsert the delivered files into the (src_file, src_line) clean table; a later load of a
+    file replaces its rows.  All files are merged by one job, partition by partition."""
     target = new_output(spark, "clean_flights_by_line")
-    raw = _raw(spark, data_dir)
-    for b in _file_batches(spark, data_dir):
-        batch = raw.where((F.col("src_file") == b["src_file"]) & (F.col("loaded_at") == b["loaded_at"]))
-        upsert.merge_file_rows(cleaning.clean_flights(batch), target)
+    upsert.merge_file_rows(_clean_with_load(_raw(spark, data_dir)), target)
     return upsert.read_file_keyed(spark, target)
 
 
+def _clean_with_load(raw: DataFrame) -> DataFrame:
+    """Clean rows keeping the load time of their file."""
+    kept = cleaning.drop_incomplete(
+        cleaning.drop_unused(
+            cleaning.filter_not_cancelled(cleaning.filter_positive_duration(cleaning.cast_integers(raw)))
+        )
+    )
+    return kept.select(*MODEL_COLUMNS, "src_file", "src_line", "loaded_at")
+
+
 def daily_delay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each delivered file, in load order, into the daily delay table (late rows included)."""
+    """Merge every delivered file (one batch per file and load) into the daily delay table."""
     target = new_output(spark, "daily_delay")
-    raw = _raw(spark, data_dir)
-    for i, b in enumerate(_file_batches(spark, data_dir)):
-        batch = raw.where((F.col("src_file") == b["src_file"]) & (F.col("loaded_at") == b["loaded_at"]))
-        upsert.merge_daily_batch(cleaning.clean_flights(batch), target, f"{i:08d}")
+    rows = _clean_with_load(_raw(spark, data_dir)).withColumn(
+        "batch", F.concat_ws("@", "src_file", F.date_format("loaded_at", "yyyyMMddHHmmss"))
+    )
+    upsert.merge_daily_batches(rows, target)
     return upsert.read_daily(spark, target)
-
