@@ -108,7 +108,8 @@ def model_summary(by_split: DataFrame) -> DataFrame:
     chosen = (F.col("Algorithm") == "LINEAR REGRESSION") & (F.col("split") == "train") | (
         (F.col("Algorithm") != "LINEAR REGRESSION") & (F.col("split") == "test")
     )
-    return by_split.where(chosen).select("Algorithm", "RMSE", "R2")
+    order = F.array_position(F.array(*[F.lit(a) for a, _ in ALGORITHMS]), F.col("Algorithm"))
+    return by_split.where(chosen).orderBy(order).select("Algorithm", "RMSE", "R2")
 
 
 def error_by(predictions: DataFrame, keys: list[str]) -> DataFrame:
