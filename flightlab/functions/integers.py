@@ -14,29 +14,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding blanks, sign, leading zeros, integer digits, optional fraction.
-# The lookahead demands a digit or a '.' so that '' and '-' do not match.
-INTEGER_TEXT_PATTERN = r"^ *([+-]?)(?=[0-9.])0*([0-9]*)(?:\.[0-9]*)? *$"
-
-INT_MIN = -2147483648
-INT_MAX = 2147483647
+# The whole text: surrounding blanks, optional sign, digits, optional '.' and
+# fraction digits.  The lookahead demands a digit or a '.' so '' and '-' fail.
+INTEGER_TEXT = r"^ *[+-]?(?=[0-9.])[0-9]*(?:\.[0-9]*)? *$"
+# Rewrites a matching text to its canonical integer text: sign, then a zero
+# (so an empty integer part reads as 0), then the integer digits.  In Java's
+# replacement syntax "$10" with two groups is group 1 followed by a literal 0.
+INTEGER_PARTS = r"^ *([+-]?)([0-9]*)(?:\.[0-9]*)? *$"
+CANONICAL = "$10$2"
 
 
 def parse_int(col: Column | str) -> Column:
-    """Integer value of a text column by the lenient rule, null when not an integer."""
+    """Integer value of a text column by the lenient rule, null when not an integer.
+
+    One pattern test, one rewrite to canonical digits, one ``try_cast``: the cast
+    returns null for values outside the 32-bit range.  Each sub-expression appears
+    once, so the generated code stays small.
+    """
     text = F.col(col) if isinstance(col, str) else col
-    whole = F.regexp_extract(text, INTEGER_TEXT_PATTERN, 0)
-    sign = F.regexp_extract(text, INTEGER_TEXT_PATTERN, 1)
-    digits = F.regexp_extract(text, INTEGER_TEXT_PATTERN, 2)
-    # More than ten significant digits can never fit in 32 bits.
-    magnitude = (
-        F.when(digits == "", F.lit(0).cast("long"))
-        .when(F.length(digits) <= 10, digits.cast("long"))
-    )
-    value = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    return F.when(
-        (whole != "") & value.between(INT_MIN, INT_MAX), value.cast("int")
-    )
+    canonical = F.regexp_replace(text, INTEGER_PARTS, CANONICAL)
+    return F.when(text.rlike(INTEGER_TEXT), canonical.try_cast("int"))
 
 
 def is_bad_integer(col: Column | str) -> Column:

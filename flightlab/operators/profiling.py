@@ -17,19 +17,21 @@ from flightlab.sources.schema import RAW_COLUMNS
 
 def row_counts(raw: DataFrame) -> DataFrame:
     """Rows before cleaning (header lines and repeats included) and after, in one pass."""
-    stage = cleaning_stage(raw)
-    return raw.agg(
+    staged = raw.select(cleaning_stage(raw).alias("stage"))
+    return staged.agg(
         F.count(F.lit(1)).alias("allowed_rows"),
-        F.count_if(stage.isNull()).alias("clean_rows"),
+        F.count_if(F.col("stage").isNull()).alias("clean_rows"),
     )
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Per delivered file: raw, header, positive-duration, not-cancelled and clean row counts."""
-    stage = cleaning_stage(raw)
+    # The stage is computed once per row in a projection, then only compared.
+    staged = raw.select("src_file", "Year", cleaning_stage(raw).alias("stage"))
+    stage = F.col("stage")
     passed_duration = F.coalesce(stage != "duration", F.lit(True))
     passed_cancel = passed_duration & F.coalesce(stage != "cancelled", F.lit(True))
-    return raw.groupBy("src_file").agg(
+    return staged.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(F.col("Year") == "Year").alias("header_rows"),
         F.count_if(passed_duration).alias("positive_duration_rows"),
