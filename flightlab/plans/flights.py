@@ -112,19 +112,22 @@ def write_clean_table(spark: SparkSession, data_dir: str, path: str | None = Non
 
 
 def write_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[DataFrame, str]:
-    """Write the encoded feature table and save the fitted feature pipeline beside it."""
+    """Write the encoded feature table and save the fitted feature pipeline beside it.
+
+    Vectors are stored as MLlib sparse vectors (14 non-zero entries per flight
+    whatever the vocabulary width); the returned table expands them to dense
+    arrays on read.
+    """
     fs = build_features(clean_table(spark, data_dir))
     out = path or new_output(spark, "flight_features")
     fs.pipeline.write().save(f"{out}/pipeline")
     table = fs.rows.select(
-        "src_file",
-        "src_line",
-        LABEL,
-        *[f"{c}Index" for c in CATEGORICAL_COLUMNS],
-        vector_to_array("features").alias("features"),
-        vector_to_array("normFeatures").alias("normFeatures"),
+        "src_file", "src_line", LABEL, *[f"{c}Index" for c in CATEGORICAL_COLUMNS], "features", "normFeatures"
     )
-    return write_table(table, f"{out}/rows"), out
+    stored = write_table(table, f"{out}/rows")
+    return stored.withColumns(
+        {"features": vector_to_array("features"), "normFeatures": vector_to_array("normFeatures")}
+    ), out
 
 
 def save_models(fs: FeatureSet, dm: DelayModels, path: str) -> dict[str, str]:
