@@ -11,6 +11,8 @@ same data folder, so a session answering many model queries fits each model once
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
@@ -24,6 +26,8 @@ from flightlab.plans.storage import materialize, new_output, write_table
 from flightlab.sources.schema import CATEGORICAL_COLUMNS, LABEL, MODEL_COLUMNS
 from flightlab.sources.tables import bind_schema, positional_fields, read_flight_records, read_table
 
+log = logging.getLogger("flightlab")
+
 _fitted: dict = {}
 
 
@@ -122,9 +126,7 @@ def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean flights table (row counts reported alongside) and return it."""
     table, counts = flights.write_clean_table(spark, data_dir)
     c = counts.first()
-    spark.sparkContext.setJobDescription(
-        f"clean flights: {c['allowed_rows']} rows before cleaning, {c['clean_rows']} after"
-    )
+    log.info("clean flights: %d rows before cleaning, %d after", c["allowed_rows"], c["clean_rows"])
     return table
 
 
