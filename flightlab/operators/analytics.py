@@ -119,21 +119,40 @@ def aircraft_age_delay(flown: DataFrame, planes: DataFrame) -> DataFrame:
 def tail_rotation_delay(flown: DataFrame) -> DataFrame:
     """For each flown flight, the arrival delay of the same aircraft's previous flight that day.
 
-    The window is partitioned by (tail, day), so one aircraft-day is one window
-    group; ordering by file and line makes ties deterministic.
+    Flights are ordered within (tail, day) by scheduled departure, file and line.
+    A placeholder tail such as '0' can gather a large share of a day's flights, so
+    the day is not one window group: rows are windowed per (tail, day, departure
+    time), and the first row of each departure time takes the last arrival delay of
+    the previous departure time, found on per-(tail, day, departure) aggregates (at
+    most one row per scheduled minute of the day).
     """
     rows = flown.where(
         F.col("TailNum").isNotNull() & F.col("ArrDelay").isNotNull() & F.col("CRSDepTime").isNotNull()
-    )
-    w = Window.partitionBy("TailNum", "Year", "Month", "DayOfMonth").orderBy(
-        "CRSDepTime", "src_file", "src_line"
-    )
-    return rows.select(
+    ).select("src_file", "src_line", "TailNum", "Year", "Month", "DayOfMonth", "CRSDepTime", "ArrDelay", "DepDelay")
+    day = ["TailNum", "Year", "Month", "DayOfMonth"]
+    slot = day + ["CRSDepTime"]
+    within = Window.partitionBy(*slot).orderBy("src_file", "src_line")
+    ranked = rows.withColumn("prev_in_slot", F.lag("ArrDelay").over(within)).withColumn(
+        "first_in_slot", F.row_number().over(within) == 1
+    )
+    last_of_slot = rows.groupBy(*slot).agg(
+        F.max_by("ArrDelay", F.struct("src_file", "src_line")).alias("slot_last")
+    )
+    previous_slot = last_of_slot.select(
+        *[F.col(c).alias(f"p_{c}") for c in slot],
+        F.lag("slot_last").over(Window.partitionBy(*day).orderBy("CRSDepTime")).alias("prev_slot_last"),
+    )
+    # Null-safe keys: a missing date field is a group of its own, as in the window.
+    on = [ranked[c].eqNullSafe(previous_slot[f"p_{c}"]) for c in slot]
+    joined = ranked.join(previous_slot, on, "left")
+    return joined.select(
         "src_file",
         "src_line",
         "TailNum",
         F.col("DepDelay").alias("dep_delay"),
-        F.lag("ArrDelay").over(w).alias("prev_arr_delay"),
+        F.when(F.col("first_in_slot"), F.col("prev_slot_last")).otherwise(F.col("prev_in_slot")).alias(
+            "prev_arr_delay"
+        ),
     )
 
 
