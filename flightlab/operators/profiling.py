@@ -48,36 +48,22 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def raw_column_quality(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """Per raw field: rows, nulls, the text NA, integer-unparseable, blank-padded, max length.
 
-    One aggregate over all fields at once (a single scan), then one output row per field.
+    The fields are unpivoted into (column, value) pairs inside the scan stage and
+    aggregated by column: each task pre-aggregates to one row per field, and the
+    expression per aggregate is small enough to stay in generated code.  (One
+    wide aggregate with five figures per field was about three times slower.)
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"n{i}"),
-            F.count_if(v == "NA").alias(f"a{i}"),
-            F.count_if(is_bad_integer(v)).alias(f"b{i}"),
-            F.count_if(v != F.trim(v)).alias(f"p{i}"),
-            F.coalesce(F.max(F.length(v)), F.lit(0)).alias(f"m{i}"),
-        ]
-    wide = raw.agg(*aggs)
-    per_field = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.col(f"n{i}").alias("nulls"),
-                    F.col(f"a{i}").alias("na_text"),
-                    F.col(f"b{i}").alias("bad_integer"),
-                    F.col(f"p{i}").alias("blank_padded"),
-                    F.col(f"m{i}").cast("int").alias("max_length"),
-                )
-                for i, c in enumerate(columns)
-            ]
-        )
-    ).alias("f")
-    return wide.select("rows", per_field).select(
-        "f.column", "rows", "f.nulls", "f.na_text", "f.bad_integer", "f.blank_padded", "f.max_length"
+    pairs = raw.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in columns])).alias("p")
+    ).select("p.column", "p.v")
+    v = F.col("v")
+    return pairs.groupBy("column").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(v == "NA").alias("na_text"),
+        F.count_if(is_bad_integer(v)).alias("bad_integer"),
+        F.count_if(v != F.trim(v)).alias("blank_padded"),
+        F.coalesce(F.max(F.length(v)), F.lit(0)).cast("int").alias("max_length"),
     )
 
 
