@@ -91,23 +91,23 @@ class Vocabulary:
 
 
 def collect_vocabulary(vocab: DataFrame, columns=CATEGORICAL_COLUMNS, limit: int = MAX_VOCABULARY) -> Vocabulary:
-    """Bring the ordered labels to the driver after checking their number.
+    """Bring the ordered labels to the driver, at most ``limit`` per column.
 
-    The labels are model parameters (one vector slot each); their count is
-    checked before any label is collected.
+    The labels are model parameters (one vector slot each).  One job fetches
+    indexes up to ``limit`` only, so the driver never receives more than
+    ``limit + 1`` labels per column; a column that reaches ``limit + 1`` fails.
     """
-    sizes = {r["column"]: r["n"] for r in vocab.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for c in columns:
-        if sizes.get(c, 0) > limit:
-            raise ValueError(f"column {c} has {sizes[c]} distinct codes, more than {limit}")
-        if sizes.get(c, 0) == 0:
-            raise ValueError(f"column {c} has no codes: no clean flights to learn from")
-    rows = vocab.select("column", "value", "idx").collect()
-    labels: dict[str, list[str | None]] = {c: [None] * sizes[c] for c in columns}
+    rows = vocab.where(F.col("idx") <= limit).select("column", "value", "idx").collect()
+    labels: dict[str, dict[int, str]] = {c: {} for c in columns}
     for r in rows:
         if r["column"] in labels:
             labels[r["column"]][r["idx"]] = r["value"]
-    return Vocabulary({c: list(labels[c]) for c in columns})
+    for c in columns:
+        if len(labels[c]) > limit:
+            raise ValueError(f"column {c} has more than {limit} distinct codes")
+        if not labels[c]:
+            raise ValueError(f"column {c} has no codes: no clean flights to learn from")
+    return Vocabulary({c: [labels[c][i] for i in range(len(labels[c]))] for c in columns})
 
 
 def learn_vocabulary(clean: DataFrame, single_pass: bool = True, columns=CATEGORICAL_COLUMNS) -> Vocabulary:
@@ -208,22 +208,45 @@ def check_width(vocab: Vocabulary, limit: int = GLM_MAX_FEATURES) -> None:
         )
 
 
-def inspect_features(features: DataFrame, names: DataFrame) -> DataFrame:
+def inspect_features(indexed: DataFrame, vocab: Vocabulary, numeric=NUMERIC_FEATURES) -> DataFrame:
     """Raw and normalized value of every non-zero slot, one row per flight and slot.
 
-    ``names`` is the slot-name table, one row per feature position: its size is
-    the vector width, so it is broadcast.
+    A flight's feature vector has a known shape: one 1.0 in each one-hot block
+    (at block offset + index) and the numeric values after them.  The non-zero
+    slots are therefore built directly from the indexes and numbers, at most
+    3 + 11 entries per flight, instead of expanding vectors of the full
+    vocabulary width.  The L1 norm is summed in slot order, as the normalizer
+    does, so the normalized values are the same numbers.
     """
-    exploded = features.select(
+    cats = list(vocab.labels)
+    offsets, pos = {}, 0
+    for c in cats:
+        offsets[c] = pos
+        pos += vocab.size(c)
+    entries = [
+        F.struct(
+            (F.lit(offsets[c]) + F.col(f"{c}Index").cast("int")).alias("slot"),
+            F.concat(F.lit(f"{c}="), F.col(c)).alias("name"),
+            F.lit(1.0).alias("raw"),
+        )
+        for c in cats
+    ] + [
+        F.struct(F.lit(pos + k).alias("slot"), F.lit(c).alias("name"), F.col(c).cast("double").alias("raw"))
+        for k, c in enumerate(numeric)
+    ]
+    norm = F.lit(0.0)
+    for _ in cats:
+        norm = norm + F.lit(1.0)
+    for c in numeric:
+        norm = norm + F.abs(F.col(c).cast("double"))
+    exploded = indexed.select("src_file", "src_line", norm.alias("norm"), F.explode(F.array(*entries)).alias("e"))
+    return exploded.where(F.col("e.raw") != 0).select(
         "src_file",
         "src_line",
-        F.posexplode(F.arrays_zip(F.col("features").alias("raw"), F.col("normFeatures").alias("normalized"))).alias(
-            "slot", "v"
-        ),
-    ).where(F.col("v.raw") != 0)
-    return exploded.join(F.broadcast(names.select("slot", "name")), "slot").select(
-        "src_file", "src_line", F.col("slot").cast("int"), "name", F.col("v.raw").alias("raw"),
-        F.col("v.normalized").alias("normalized"),
+        F.col("e.slot").cast("int").alias("slot"),
+        F.col("e.name").alias("name"),
+        F.col("e.raw").alias("raw"),
+        (F.col("e.raw") / F.col("norm")).alias("normalized"),
     )
 
 

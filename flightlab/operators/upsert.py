@@ -44,8 +44,8 @@ def merge_file_rows(clean_rows: DataFrame, target: str) -> None:
     ``clean_rows`` carries ``loaded_at``.  For every key the row of the latest load
     wins; keys already in the table and absent from the new rows are kept.  Only
     the partitions of the files in ``clean_rows`` are read and rewritten, and the
-    merged rows are materialized before the partition overwrite, so the job never
-    reads a partition while replacing it.  Re-running the same files changes nothing.
+    merged rows are written to a staging table before the partition overwrite, so
+    the job never reads a partition while replacing it.  Re-running the same files changes nothing.
     """
     spark = clean_rows.sparkSession
     new_rows = clean_rows.select("src_file", "src_line", *MODEL_COLUMNS, "loaded_at")
@@ -58,7 +58,7 @@ def merge_file_rows(clean_rows: DataFrame, target: str) -> None:
     latest = Window.partitionBy("src_file", "src_line").orderBy(F.col("loaded_at").desc())
     merged = merged.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
     (
-        materialize(merged)
+        materialize(merged, "upsert_staging", reliable=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("src_file")

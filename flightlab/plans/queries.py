@@ -289,14 +289,9 @@ def feature_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspect_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and normalized value of every non-zero feature slot of every clean flight."""
     fs = _feature_set(spark, data_dir)
-    rows = fs.rows.select(
-        "src_file",
-        "src_line",
-        vector_to_array("features").alias("features"),
-        vector_to_array("normFeatures").alias("normFeatures"),
-    )
-    return features.inspect_features(rows, features.slot_names(spark, fs.vocab))
+    return features.inspect_features(fs.rows, fs.vocab)
 
 
 def flight_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,26 +23,27 @@ def new_output(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/flightlab/{name}/{uuid.uuid4().hex}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return True
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names, if any."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return True
-    return False
+    return conf_dir or spark.sparkContext.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized", reliable: bool = False) -> DataFrame:
     """Compute ``df`` once for several consumers.
 
-    With a shared checkpoint folder the rows are written there (reliable: a lost
-    executor does not lose them, and the lineage is cut); otherwise they are
-    persisted in memory and disk, recomputed from lineage if an executor is lost.
+    With a shared checkpoint folder the rows are written there once as Parquet
+    and read back: the lineage is cut, a lost executor loses nothing, and later
+    readers get column pruning.  Without one they are persisted in memory and
+    disk (recomputed from lineage if an executor is lost), unless ``reliable``
+    asks for a written table anyway, which then goes under the warehouse folder.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if root or reliable:
+        path = f"{root.rstrip('/')}/flightlab/{name}/{uuid.uuid4().hex}" if root else new_output(spark, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -86,3 +86,29 @@ def test_split_is_repeatable_and_keeps_copies_together(spark, medium_dir):
     assert mixed.count() == 0
     share = a.where("split = 'train'").count() / a.count()
     assert abs(share - 0.7) <= 0.01
+
+
+def test_inspect_matches_dense_vectors(spark):
+    # Made-up flights: three codes per column, numbers with zeros and negatives.
+    from flightlab.sources.schema import NUMERIC_FEATURES
+
+    rows = []
+    for i in range(12):
+        nums = [(i * (k + 3)) % 7 - 2 for k in range(len(NUMERIC_FEATURES))]
+        rows.append(("f", i, "ABC"[i % 3], "XY"[i % 2], "PQR"[i % 3], *nums))
+    schema = "src_file string, src_line long, UniqueCarrier string, Origin string, Dest string, " + ", ".join(
+        f"{c} int" for c in NUMERIC_FEATURES
+    )
+    df = spark.createDataFrame(rows, schema)
+    vocab = features.learn_vocabulary(df)
+    model = features.fit_feature_model(df, vocab)
+    encoded = model.transform(df)
+    names = [n for _, _, n in vocab.slots()]
+    want = []
+    for r in encoded.select("src_line", vector_to_array("features").alias("f"), vector_to_array("normFeatures").alias("n")).collect():
+        want += [(r["src_line"], i, names[i], r["f"][i], r["n"][i]) for i in range(len(names)) if r["f"][i] != 0]
+    got = [
+        (r["src_line"], r["slot"], r["name"], r["raw"], r["normalized"])
+        for r in features.inspect_features(encoded, vocab).collect()
+    ]
+    assert sorted(got) == sorted(want)
