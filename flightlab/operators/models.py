@@ -145,32 +145,69 @@ def feature_importances(spark: SparkSession, model, names: list[str]) -> DataFra
     )
 
 
-def best_stump(df: DataFrame, feature: str, label: str = LABEL) -> DataFrame:
+STUMP_SCHEMA = "threshold double, left_rows bigint, right_rows bigint, left_mean double, right_mean double"
+
+
+def best_stump(df: DataFrame, feature: str, label: str = LABEL, blocks: int = 256) -> DataFrame:
     """Exact depth-one regression tree on one numeric feature.
 
     Candidate thresholds are midpoints between consecutive distinct values; the
     chosen one minimizes the total within-leaf squared error (smaller threshold on
     ties).  Rows are first reduced to one (count, sum, sum of squares) row per
-    distinct value with partial aggregation; prefix sums then run over distinct
-    values only, so the ordered window sees one row per value, not per flight.
+    distinct value by partial aggregation.  Running sums over the distinct values
+    are then computed in two levels so that no window sees all values: values are
+    cut into ``blocks`` equal-width value ranges, sums run within each block, and
+    each block adds the totals of the blocks before it (a window over at most
+    ``blocks`` rows, broadcast back).  Only the value range (two numbers) reaches
+    the driver.
     """
+    spark = df.sparkSession
     y = F.col(label).cast("double")
     per_value = df.where(F.col(feature).isNotNull() & F.col(label).isNotNull()).groupBy(
         F.col(feature).cast("double").alias("v")
     ).agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("ss"))
-    # Totals and running sums over the per-value rows.
-    order = Window.orderBy("v")
-    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    cum = per_value.select(
+    lo, hi = per_value.agg(F.min("v"), F.max("v")).first()
+    if lo is None or lo == hi:
+        return spark.createDataFrame([], STUMP_SCHEMA)
+    width = (hi - lo) / blocks
+    block = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(blocks - 1))
+    values = per_value.withColumn("block", block)
+
+    in_block = Window.partitionBy("block").orderBy("v")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = values.select(
+        "block",
+        "v",
+        F.lead("v").over(in_block).alias("next_in_block"),
+        F.sum("n").over(upto).alias("cn"),
+        F.sum("s").over(upto).alias("cs"),
+        F.sum("ss").over(upto).alias("css"),
+    )
+    per_block = values.groupBy("block").agg(
+        F.sum("n").alias("bn"), F.sum("s").alias("bs"), F.sum("ss").alias("bss"), F.min("v").alias("first_v")
+    )
+    # At most ``blocks`` rows: the ordered window and the broadcast stay bounded.
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy()
+    offsets = per_block.select(
+        "block",
+        F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("on"),
+        F.coalesce(F.sum("bs").over(before), F.lit(0.0)).alias("os"),
+        F.coalesce(F.sum("bss").over(before), F.lit(0.0)).alias("oss"),
+        F.lead("first_v").over(Window.orderBy("block")).alias("next_block_first"),
+        F.sum("bn").over(whole).alias("tn"),
+        F.sum("bs").over(whole).alias("ts"),
+        F.sum("bss").over(whole).alias("tss"),
+    )
+    cum = local.join(F.broadcast(offsets), "block").select(
         "v",
-        F.lead("v").over(order).alias("next_v"),
-        F.sum("n").over(running).alias("ln"),
-        F.sum("s").over(running).alias("ls"),
-        F.sum("ss").over(running).alias("lss"),
-        F.sum("n").over(everything).alias("tn"),
-        F.sum("s").over(everything).alias("ts"),
-        F.sum("ss").over(everything).alias("tss"),
+        F.coalesce("next_in_block", "next_block_first").alias("next_v"),
+        (F.col("cn") + F.col("on")).alias("ln"),
+        (F.col("cs") + F.col("os")).alias("ls"),
+        (F.col("css") + F.col("oss")).alias("lss"),
+        "tn",
+        "ts",
+        "tss",
     ).where(F.col("next_v").isNotNull())
     rn, rs, rss = F.col("tn") - F.col("ln"), F.col("ts") - F.col("ls"), F.col("tss") - F.col("lss")
     sse = (F.col("lss") - F.col("ls") * F.col("ls") / F.col("ln")) + (rss - rs * rs / rn)
@@ -182,7 +219,7 @@ def best_stump(df: DataFrame, feature: str, label: str = LABEL) -> DataFrame:
         (rs / rn).alias("right_mean"),
         sse.alias("sse"),
     )
-    # SSE differences below this relative size are floating-point noise between
+    # SSE differences below this precision are floating-point noise between
     # equal splits; the smaller threshold then wins.
     best = scored.orderBy(F.round(F.col("sse"), 6).asc(), F.col("threshold").asc()).limit(1)
     return best.select("threshold", "left_rows", "right_rows", "left_mean", "right_mean")

@@ -117,3 +117,17 @@ def test_scorer_equals_glm_transform(spark):
     assert row["prediction"] == pytest.approx(expected)
     nulls = df.limit(1).withColumn("DepDelay", F.lit(None).cast("int"))
     assert scorer.score(nulls).first()["prediction"] is None
+
+
+@pytest.mark.parametrize("blocks", [1, 3, 256])
+def test_stump_block_count_does_not_change_result(spark, blocks):
+    rnd = random.Random(11)
+    data = [(rnd.choice([1, 2, 2, 5, 9, 40, 41, 300]), rnd.randint(-30, 90)) for _ in range(400)]
+    df = spark.createDataFrame(data, "TaxiOut int, ArrDelay int")
+    want = tuple(models.best_stump(df, "TaxiOut", blocks=1).first())
+    assert tuple(models.best_stump(df, "TaxiOut", blocks=blocks).first()) == want
+
+
+def test_stump_needs_two_values(spark):
+    df = spark.createDataFrame([(4, 1), (4, 3)], "TaxiOut int, ArrDelay int")
+    assert models.best_stump(df, "TaxiOut").count() == 0
