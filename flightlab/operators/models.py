@@ -145,6 +145,20 @@ def feature_importances(spark: SparkSession, model, names: list[str]) -> DataFra
     )
 
 
+def importance_by_source(importances: DataFrame, slots: DataFrame) -> DataFrame:
+    """Ensemble importance summed per source column of the feature vector.
+
+    ``slots`` is the (slot, source, name) table, one row per vector position, so
+    both inputs are bounded by the vector width.
+    """
+    joined = importances.select("slot", "importance").join(F.broadcast(slots.select("slot", "source")), "slot")
+    return joined.groupBy("source").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum("importance").alias("importance"),
+        F.max("importance").alias("max_slot_importance"),
+    )
+
+
 STUMP_SCHEMA = "threshold double, left_rows bigint, right_rows bigint, left_mean double, right_mean double"
 
 

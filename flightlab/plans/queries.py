@@ -404,6 +404,14 @@ def random_forest_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_importance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest importances summed per source column (carrier, origin, destination, each number)."""
+    m = _models(spark, data_dir)
+    fs = _feature_set(spark, data_dir)
+    importances = models.feature_importances(spark, m.forest, fs.slot_names)
+    return models.importance_by_source(importances, features.slot_names(spark, fs.vocab))
+
+
 # ------------------------------------------------------------------ evaluation
 
 

@@ -131,3 +131,15 @@ def test_stump_block_count_does_not_change_result(spark, blocks):
 def test_stump_needs_two_values(spark):
     df = spark.createDataFrame([(4, 1), (4, 3)], "TaxiOut int, ArrDelay int")
     assert models.best_stump(df, "TaxiOut").count() == 0
+
+
+def test_importance_by_source_sums_slots(spark):
+    # Made-up importances of a five-slot vector.
+    imp = spark.createDataFrame([(0, 0.1), (1, 0.2), (2, 0.3), (3, 0.0), (4, 0.4)], "slot int, importance double")
+    slots = spark.createDataFrame(
+        [(0, "UniqueCarrier", "UniqueCarrier=a"), (1, "UniqueCarrier", "UniqueCarrier=b"), (2, "Origin", "Origin=x"),
+         (3, "Dest", "Dest=y"), (4, "TaxiOut", "TaxiOut")],
+        "slot int, source string, name string",
+    )
+    got = {r["source"]: (r["slots"], r["importance"]) for r in models.importance_by_source(imp, slots).collect()}
+    assert got == {"UniqueCarrier": (2, pytest.approx(0.3)), "Origin": (1, 0.3), "Dest": (1, 0.0), "TaxiOut": (1, 0.4)}
