@@ -152,6 +152,21 @@ def worst_predictions(predictions: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def join_predictions(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Put two separately scored prediction tables side by side, one row per scored row.
+
+    Rows sharing ``keys`` (copies of a line, such as a file loaded twice) are
+    numbered within their key on both sides and paired by that number, so k copies
+    give k rows, not k squared.  The numbering window holds one key's copies, so
+    ``keys`` should identify a line up to its copies.
+    """
+    w = Window.partitionBy(*keys).orderBy(*keys)
+    a = left.withColumn("_copy", F.row_number().over(w))
+    b = right.withColumn("_copy", F.row_number().over(w))
+    shared = [c for c in right.columns if c in left.columns and c not in keys]
+    return a.join(b.drop(*shared), [*keys, "_copy"], "inner").drop("_copy")
+
+
 RESIDUAL_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 

@@ -65,3 +65,15 @@ def test_mean_baseline_closed_form(spark):
     assert r["RMSE"] == pytest.approx((sse / 3) ** 0.5)
     sst = (0 - 4) ** 2 + 0 + (8 - 4) ** 2
     assert r["R2"] == pytest.approx(1 - sse / sst)
+
+
+def test_join_predictions_keeps_one_row_per_copy(spark):
+    # Made-up scored rows: seven test rows in duplicate groups of 2, 2 and 3.
+    keys = [("a", 1)] * 2 + [("b", 2)] * 2 + [("c", 3)] * 3
+    lr = spark.createDataFrame([(f, l, 10, 1.5) for f, l in keys], "src_file string, src_line long, ArrDelay int, predictionLR double")
+    glr = spark.createDataFrame([(f, l, 10, 2.5) for f, l in keys], "src_file string, src_line long, ArrDelay int, predictionGLR double")
+    joined = evaluation.join_predictions(lr, glr, ["src_file", "src_line"])
+    assert joined.count() == 7
+    assert joined.columns == ["src_file", "src_line", "ArrDelay", "predictionLR", "predictionGLR"]
+    naive = lr.join(glr.drop("ArrDelay"), ["src_file", "src_line"])
+    assert naive.count() == 2 * 2 + 2 * 2 + 3 * 3
