@@ -124,31 +124,37 @@ def tail_rotation_delay(flown: DataFrame) -> DataFrame:
     the day is not one window group: rows are windowed per (tail, day, departure
     time), and the first row of each departure time takes the last arrival delay of
     the previous departure time, found on per-(tail, day, departure) aggregates (at
-    most one row per scheduled minute of the day).
+    most one row per scheduled minute of the day).  The slot is one struct key
+    (struct equality treats missing date fields as equal, as the window does), so
+    the window, the aggregate and the join share one hash partitioning and the
+    flight rows are shuffled once.
     """
     rows = flown.where(
         F.col("TailNum").isNotNull() & F.col("ArrDelay").isNotNull() & F.col("CRSDepTime").isNotNull()
-    ).select("src_file", "src_line", "TailNum", "Year", "Month", "DayOfMonth", "CRSDepTime", "ArrDelay", "DepDelay")
-    day = ["TailNum", "Year", "Month", "DayOfMonth"]
-    slot = day + ["CRSDepTime"]
-    within = Window.partitionBy(*slot).orderBy("src_file", "src_line")
+    ).select(
+        "src_file",
+        "src_line",
+        "ArrDelay",
+        "DepDelay",
+        F.struct("TailNum", "Year", "Month", "DayOfMonth", "CRSDepTime").alias("slot"),
+    )
+    within = Window.partitionBy("slot").orderBy("src_file", "src_line")
     ranked = rows.withColumn("prev_in_slot", F.lag("ArrDelay").over(within)).withColumn(
         "first_in_slot", F.row_number().over(within) == 1
     )
-    last_of_slot = rows.groupBy(*slot).agg(
+    last_of_slot = rows.groupBy("slot").agg(
         F.max_by("ArrDelay", F.struct("src_file", "src_line")).alias("slot_last")
     )
+    day = F.struct("slot.TailNum", "slot.Year", "slot.Month", "slot.DayOfMonth")
     previous_slot = last_of_slot.select(
-        *[F.col(c).alias(f"p_{c}") for c in slot],
-        F.lag("slot_last").over(Window.partitionBy(*day).orderBy("CRSDepTime")).alias("prev_slot_last"),
+        "slot",
+        F.lag("slot_last").over(Window.partitionBy(day).orderBy("slot.CRSDepTime")).alias("prev_slot_last"),
     )
-    # Null-safe keys: a missing date field is a group of its own, as in the window.
-    on = [ranked[c].eqNullSafe(previous_slot[f"p_{c}"]) for c in slot]
-    joined = ranked.join(previous_slot, on, "left")
+    joined = ranked.join(previous_slot, "slot", "left")
     return joined.select(
         "src_file",
         "src_line",
-        "TailNum",
+        F.col("slot.TailNum").alias("TailNum"),
         F.col("DepDelay").alias("dep_delay"),
         F.when(F.col("first_in_slot"), F.col("prev_slot_last")).otherwise(F.col("prev_in_slot")).alias(
             "prev_arr_delay"
