@@ -261,6 +261,91 @@ SELECT origin, date_trunc('hour', event_time) AS window_start, count(*) AS takeo
        avg(dep_delay) AS avg_dep_delay
 FROM m GROUP BY ALL"""
 
+# Vocabularies, per-flight indexes and block sizes, shared by the feature queries.
+_VOCAB_CTES = f"""{_CTES},
+v AS (SELECT 'UniqueCarrier' AS "column", "UniqueCarrier" AS value FROM clean
+      UNION ALL SELECT 'Origin', "Origin" FROM clean
+      UNION ALL SELECT 'Dest', "Dest" FROM clean),
+c AS (SELECT "column", value, count(*) AS rows FROM v GROUP BY ALL),
+voc AS (SELECT "column", value,
+        row_number() OVER (PARTITION BY "column" ORDER BY rows DESC, value COLLATE "C" ASC) - 1 AS idx FROM c),
+sizes AS (SELECT count(*) FILTER (WHERE "column" = 'UniqueCarrier') AS nc,
+                 count(*) FILTER (WHERE "column" = 'Origin') AS no,
+                 count(*) FILTER (WHERE "column" = 'Dest') AS nd FROM voc),
+enc AS (SELECT clean.*, a.idx AS ci, b.idx AS oi, d.idx AS di, sizes.*
+        FROM clean
+        JOIN voc a ON a."column" = 'UniqueCarrier' AND a.value = clean."UniqueCarrier"
+        JOIN voc b ON b."column" = 'Origin' AND b.value = clean."Origin"
+        JOIN voc d ON d."column" = 'Dest' AND d.value = clean."Dest"
+        CROSS JOIN sizes)"""
+
+_NUMERIC = ["Year", "Month", "DayOfMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",
+            "CRSElapsedTime", "FlightNum", "DepDelay", "Distance", "TaxiOut"]
+
+
+def _one_hot(size: str, idx: str) -> str:
+    return f"list_transform(range({size}), lambda i: CASE WHEN i = {idx} THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)"
+
+
+_VECS = f"""{_one_hot('nc', 'ci')} AS "UniqueCarrierVec", {_one_hot('no', 'oi')} AS "OriginVec",
+{_one_hot('nd', 'di')} AS "DestVec"
+"""
+_FEATURES = (
+    "list_concat(" + _one_hot("nc", "ci") + ", " + _one_hot("no", "oi") + ", " + _one_hot("nd", "di") + ", ["
+    + ", ".join(f'CAST("{c}" AS DOUBLE)' for c in _NUMERIC) + "])"
+)
+# L1 norm summed in slot order: the three one-hot entries, then the numbers.
+_NORM = "(1.0::DOUBLE + 1.0 + 1.0 + " + " + ".join(f'abs(CAST("{c}" AS DOUBLE))' for c in _NUMERIC) + ")"
+
+ONE_HOT_ENCODE_SQL = f"""WITH {_VOCAB_CTES}
+SELECT src_file, src_line, {_VECS} FROM enc"""
+
+ENCODE_CATEGORICALS_SQL = f"""WITH {_VOCAB_CTES}
+SELECT src_file, src_line, CAST(ci AS DOUBLE) AS "UniqueCarrierIndex", CAST(oi AS DOUBLE) AS "OriginIndex",
+       CAST(di AS DOUBLE) AS "DestIndex", {_VECS} FROM enc"""
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {_VOCAB_CTES}
+SELECT src_file, src_line, "ArrDelay", {_FEATURES} AS features FROM enc"""
+
+NORMALIZE_FEATURES_L1_SQL = f"""WITH {_VOCAB_CTES}
+SELECT src_file, src_line, "ArrDelay", list_transform({_FEATURES}, lambda x: x / {_NORM}) AS "normFeatures"
+FROM enc"""
+
+FLIGHT_FEATURE_TABLE_SQL = f"""WITH {_VOCAB_CTES}
+SELECT src_file, src_line, "ArrDelay", CAST(ci AS DOUBLE) AS "UniqueCarrierIndex",
+       CAST(oi AS DOUBLE) AS "OriginIndex", CAST(di AS DOUBLE) AS "DestIndex", {_FEATURES} AS features,
+       list_transform({_FEATURES}, lambda x: x / {_NORM}) AS "normFeatures"
+FROM enc"""
+
+_SLOTS = f"""slots AS (
+  SELECT CAST(idx AS INTEGER) AS slot, 'UniqueCarrier' AS source, 'UniqueCarrier=' || value AS name
+  FROM voc WHERE "column" = 'UniqueCarrier'
+  UNION ALL SELECT CAST((SELECT nc FROM sizes) + idx AS INTEGER), 'Origin', 'Origin=' || value
+  FROM voc WHERE "column" = 'Origin'
+  UNION ALL SELECT CAST((SELECT nc + no FROM sizes) + idx AS INTEGER), 'Dest', 'Dest=' || value
+  FROM voc WHERE "column" = 'Dest'
+  UNION ALL SELECT CAST((SELECT nc + no + nd FROM sizes) + k AS INTEGER), n, n
+  FROM (SELECT unnest(range({len(_NUMERIC)})) AS k, unnest({_NUMERIC!r}) AS n))"""
+
+FEATURE_SLOT_NAMES_SQL = f"""WITH {_VOCAB_CTES}, {_SLOTS}
+SELECT slot, source, name FROM slots"""
+
+FEATURE_WIDTH_CHECK_SQL = f"""WITH {_VOCAB_CTES}, {_SLOTS},
+w AS (SELECT source, CAST(count(*) AS INTEGER) AS width, CAST(min(slot) AS INTEGER) AS first_slot
+      FROM slots GROUP BY source)
+SELECT source, width, first_slot, CAST((SELECT count(*) FROM slots) AS INTEGER) AS total_width,
+       (SELECT count(*) FROM slots) <= 4096 AS within_limit
+FROM w"""
+
+INSPECT_FEATURES_SQL = f"""WITH {_VOCAB_CTES}, {_SLOTS},
+e AS (SELECT src_file, src_line, unnest(list_concat([ci, nc + oi, nc + no + di],
+             range(nc + no + nd, nc + no + nd + {len(_NUMERIC)}))) AS slot,
+             unnest(list_concat([1.0::DOUBLE, 1.0, 1.0], [{", ".join(f'CAST("{c}" AS DOUBLE)' for c in _NUMERIC)}])) AS raw,
+             {_NORM} AS norm
+      FROM enc)
+SELECT e.src_file, e.src_line, CAST(e.slot AS INTEGER) AS slot, slots.name, e.raw, e.raw / e.norm AS normalized
+FROM e JOIN slots ON slots.slot = e.slot WHERE e.raw <> 0"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "bind_flight_schema": BIND_FLIGHT_SCHEMA_SQL,
@@ -294,6 +379,15 @@ REFERENCE_SQL = {
     "takeoff_message_latency": TAKEOFF_MESSAGE_LATENCY_SQL,
     "category_vocabulary": CATEGORY_VOCABULARY_SQL,
     "index_categories": INDEX_CATEGORIES_SQL,
+    "one_hot_encode": ONE_HOT_ENCODE_SQL,
+    "encode_categoricals": ENCODE_CATEGORICALS_SQL,
+    "encode_categoricals_single_pass": ENCODE_CATEGORICALS_SQL,
+    "assemble_features": ASSEMBLE_FEATURES_SQL,
+    "normalize_features_l1": NORMALIZE_FEATURES_L1_SQL,
+    "flight_feature_table": FLIGHT_FEATURE_TABLE_SQL,
+    "feature_slot_names": FEATURE_SLOT_NAMES_SQL,
+    "feature_width_check": FEATURE_WIDTH_CHECK_SQL,
+    "inspect_features": INSPECT_FEATURES_SQL,
     "regression_rmse": REGRESSION_RMSE_SQL,
     "regression_r2": REGRESSION_R2_SQL,
     "taxi_out_delay_stump": TAXI_OUT_DELAY_STUMP_SQL,
