@@ -250,13 +250,24 @@ def inspect_features(indexed: DataFrame, vocab: Vocabulary, numeric=NUMERIC_FEAT
     )
 
 
+def split_bucket(seed: int = 42, buckets: int = 10000):
+    """Bucket in [0, buckets) from the first 32 bits of md5('<seed>:<src_file>:<src_line>').
+
+    A plain function of the row's file, line and the seed, computable in any SQL
+    engine with md5, so the split can be reproduced outside Spark.
+    """
+    key = F.concat_ws(":", F.lit(str(seed)), F.col("src_file"), F.col("src_line").cast("string"))
+    first32 = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
+    return F.pmod(first32, F.lit(buckets))
+
+
 def train_test_split(df: DataFrame, seed: int = 42, train_fraction: float = 0.7, buckets: int = 10000) -> DataFrame:
     """Append ``split`` ('train' or 'test') from a seeded hash of the row's file and line.
 
     The assignment depends only on the row and the seed, not on partitioning, and
     rows that are copies of each other (same file and line) share a side.
     """
-    h = F.pmod(F.xxhash64(F.lit(seed), F.col("src_file"), F.col("src_line")), F.lit(buckets))
+    h = split_bucket(seed, buckets)
     return df.withColumn(
         "split", F.when(h < int(round(train_fraction * buckets)), F.lit("train")).otherwise(F.lit("test"))
     )

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.operators import cleaning, features, models
-from flightlab.operators.profiling import row_counts
 from flightlab.plans.storage import materialize, new_output, write_table
 from flightlab.sources.schema import CATEGORICAL_COLUMNS, LABEL, MODEL_COLUMNS
 from flightlab.sources.tables import read_flight_records
@@ -101,13 +100,16 @@ def prediction_table(scored: DataFrame, *prediction_cols: str) -> DataFrame:
 def write_clean_table(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the clean flights table and report row counts before and after cleaning.
 
-    Returns (table read back, counts).  The counts come from one aggregate over the
-    raw lines; the table is written by one scan-filter-write stage.
+    Returns (table read back, counts).  The table is written by one
+    scan-filter-write stage; both counts then come from Parquet footers (the raw
+    table's and the written table's), so counting reads no rows.
     """
     raw = read_flight_records(spark, data_dir)
-    counts = row_counts(raw)
     out = path or new_output(spark, "clean_flights")
     table = write_table(cleaning.clean_flights(raw), out)
+    counts = spark.createDataFrame(
+        [(raw.count(), table.count())], "allowed_rows bigint, clean_rows bigint"
+    )
     return table, counts
 
 

@@ -346,6 +346,25 @@ e AS (SELECT src_file, src_line, unnest(list_concat([ci, nc + oi, nc + no + di],
 SELECT e.src_file, e.src_line, CAST(e.slot AS INTEGER) AS slot, slots.name, e.raw, e.raw / e.norm AS normalized
 FROM e JOIN slots ON slots.slot = e.slot WHERE e.raw <> 0"""
 
+# The 70/30 split: first 32 bits of md5('42:<src_file>:<src_line>'), modulo 10000, below 7000.
+_SPLIT_CTES = f"""{_CTES},
+split_rows AS (
+  SELECT clean.*, CASE WHEN CAST('0x' || substr(md5('42:' || src_file || ':' || CAST(src_line AS VARCHAR)), 1, 8)
+                                  AS BIGINT) % 10000 < 7000 THEN 'train' ELSE 'test' END AS split
+  FROM clean)"""
+
+TRAIN_TEST_SPLIT_SQL = f"""WITH {_SPLIT_CTES}
+SELECT src_file, src_line, split FROM split_rows"""
+
+MEAN_BASELINE_METRICS_SQL = f"""WITH {_SPLIT_CTES},
+m AS (SELECT avg(CAST("ArrDelay" AS DOUBLE)) AS train_mean FROM split_rows WHERE split = 'train'),
+t AS (SELECT CAST("ArrDelay" AS DOUBLE) AS y FROM split_rows WHERE split = 'test')
+SELECT m.train_mean, count(t.y) AS test_rows,
+       CASE WHEN count(t.y) > 0 THEN sqrt(avg(power(t.y - m.train_mean, 2))) END AS "RMSE",
+       CASE WHEN var_pop(t.y) > 0
+            THEN 1 - sum(power(t.y - m.train_mean, 2)) / (count(t.y) * var_pop(t.y)) END AS "R2"
+FROM m CROSS JOIN t GROUP BY m.train_mean"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "bind_flight_schema": BIND_FLIGHT_SCHEMA_SQL,
@@ -388,6 +407,8 @@ REFERENCE_SQL = {
     "feature_slot_names": FEATURE_SLOT_NAMES_SQL,
     "feature_width_check": FEATURE_WIDTH_CHECK_SQL,
     "inspect_features": INSPECT_FEATURES_SQL,
+    "train_test_split": TRAIN_TEST_SPLIT_SQL,
+    "mean_baseline_metrics": MEAN_BASELINE_METRICS_SQL,
     "regression_rmse": REGRESSION_RMSE_SQL,
     "regression_r2": REGRESSION_R2_SQL,
     "taxi_out_delay_stump": TAXI_OUT_DELAY_STUMP_SQL,
