@@ -51,14 +51,6 @@ def drop_unused(df: DataFrame) -> DataFrame:
     return df.drop(*UNUSED_COLUMNS)
 
 
-def complete(cols=MODEL_COLUMNS) -> Column:
-    """True when none of ``cols`` is null."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Remove rows with a null in any modelling column (must follow ``drop_unused``)."""
     return df.dropna(how="any", subset=_present(df, MODEL_COLUMNS + PROVENANCE_COLUMNS))

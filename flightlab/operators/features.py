@@ -84,11 +84,6 @@ class Vocabulary:
             out.append((len(out), c, c))
         return out
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, v, i) for c, labels in self.labels.items() for i, v in enumerate(labels)]
-        schema = "column string, value string, idx int"
-        return spark.createDataFrame(rows, schema)
-
 
 def collect_vocabulary(vocab: DataFrame, columns=CATEGORICAL_COLUMNS, limit: int = MAX_VOCABULARY) -> Vocabulary:
     """Bring the ordered labels to the driver, at most ``limit`` per column.

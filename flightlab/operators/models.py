@@ -69,6 +69,7 @@ def decision_tree(seed: int = TREE_SEED, label: str = LABEL) -> DecisionTreeRegr
         minInstancesPerNode=1,
         minInfoGain=0.0,
         impurity="variance",
+        cacheNodeIds=True,
         seed=seed,
     )
 
@@ -88,6 +89,9 @@ def random_forest(seed: int = FOREST_SEED, label: str = LABEL) -> RandomForestRe
         bootstrap=True,
         subsamplingRate=1.0,
         featureSubsetStrategy="onethird",
+        # Keeps each row's node between passes instead of re-walking the trees;
+        # the fitted trees are the same.
+        cacheNodeIds=True,
         seed=seed,
     )
 

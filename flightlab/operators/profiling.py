@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlab.functions.integers import is_bad_integer, parse_int
-from flightlab.operators.cleaning import cleaning_stage, clean_flights
+from flightlab.operators.cleaning import cleaning_stage
 from flightlab.sources.schema import RAW_COLUMNS
 
 
@@ -138,7 +138,3 @@ def late_rows(raw: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """A few rows for a quick look; which rows is unspecified."""
     return df.limit(n)
-
-
-def clean_preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    return preview(clean_flights(raw), n)

@@ -23,7 +23,7 @@ from flightlab.operators import analytics, cleaning, evaluation, features, model
 from flightlab.operators.scoring import LinearScorer, score_takeoffs
 from flightlab.plans import flights
 from flightlab.plans.storage import materialize, new_output, write_table
-from flightlab.sources.schema import CATEGORICAL_COLUMNS, LABEL, MODEL_COLUMNS
+from flightlab.sources.schema import CATEGORICAL_COLUMNS, LABEL, MODEL_COLUMNS, raw_table_schema
 from flightlab.sources.tables import bind_schema, positional_fields, read_flight_records, read_table
 
 log = logging.getLogger("flightlab")
@@ -86,8 +86,6 @@ def _test_scored(spark, data_dir) -> DataFrame:
 
 def raw_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extract lines as a raw all-text table with provenance; returns it read back."""
-    from flightlab.sources.schema import raw_table_schema
-
     raw = _raw(spark, data_dir)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in raw_table_schema().fields]
     return write_table(raw.select(*cols), new_output(spark, "raw_flights"))
