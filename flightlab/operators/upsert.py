@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from flightlab.plans.storage import materialize
 from flightlab.sources.schema import MODEL_COLUMNS
@@ -28,11 +29,14 @@ from flightlab.sources.schema import MODEL_COLUMNS
 DAILY_KEY = ["flight_date", "UniqueCarrier", "Origin"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return None
+        raise
 
 
 # ---------------------------------------------------------------- file-keyed table
@@ -50,9 +54,10 @@ def merge_file_rows(clean_rows: DataFrame, target: str) -> None:
     spark = clean_rows.sparkSession
     new_rows = clean_rows.select("src_file", "src_line", *MODEL_COLUMNS, "loaded_at")
     merged = new_rows
-    if _path_exists(spark, target):
+    current = _read_if_present(spark, target)
+    if current is not None:
         files = new_rows.select("src_file").distinct()
-        existing = spark.read.parquet(target).join(files, "src_file", "left_semi")
+        existing = current.join(files, "src_file", "left_semi")
         merged = existing.select(*new_rows.columns).unionByName(new_rows)
     # One row per key: copies of a key come from the loads of one file, a handful at most.
     latest = Window.partitionBy("src_file", "src_line").orderBy(F.col("loaded_at").desc())
@@ -154,10 +159,10 @@ def _summed(parts: DataFrame) -> DataFrame:
 
 def _parts(spark: SparkSession, target: str) -> DataFrame:
     parts = spark.createDataFrame([], DELTA_SCHEMA)
-    if _path_exists(spark, f"{target}/base"):
-        parts = parts.unionByName(spark.read.parquet(f"{target}/base").select(*DELTA_SCHEMA.names))
-    if _path_exists(spark, f"{target}/deltas"):
-        parts = parts.unionByName(spark.read.parquet(f"{target}/deltas").select(*DELTA_SCHEMA.names))
+    for sub in ("base", "deltas"):
+        table = _read_if_present(spark, f"{target}/{sub}")
+        if table is not None:
+            parts = parts.unionByName(table.select(*DELTA_SCHEMA.names))
     return parts
 
 

@@ -450,6 +450,13 @@ def join_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.prediction_table(_test_scored(spark, data_dir), "predictionDT", "predictionRF")
 
 
+def model_metrics_by_carrier_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and R2 of every model per carrier on both splits: fit versus generalization per carrier."""
+    return evaluation.metrics_by(_all_scored(spark, data_dir), ["split", "UniqueCarrier"]).select(
+        "Algorithm", "split", "UniqueCarrier", "rows", "RMSE", "R2"
+    )
+
+
 def error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by(_test_scored(spark, data_dir), ["UniqueCarrier"])
 

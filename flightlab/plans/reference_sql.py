@@ -47,6 +47,8 @@ flown AS (SELECT * FROM positive WHERE "Cancelled" = 0),
 clean AS (SELECT {_MODEL}, src_file, src_line FROM flown WHERE {_NOT_NULL})
 """
 
+RAW_FLIGHT_INGEST_SQL = f"SELECT {', '.join(_q(c) for c in RAW_COLUMNS)}, src_file, src_line, loaded_at FROM flight_records"
+
 BIND_FLIGHT_SCHEMA_SQL = f"SELECT {', '.join(_q(c) for c in RAW_COLUMNS)}, src_file, src_line FROM flight_records"
 
 DROP_LEAKAGE_COLUMNS_SQL = f"SELECT {', '.join(_q(c) for c in ALLOWED_COLUMNS)}, src_file, src_line FROM flight_records"
@@ -367,6 +369,7 @@ FROM m CROSS JOIN t GROUP BY m.train_mean"""
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "raw_flight_ingest": RAW_FLIGHT_INGEST_SQL,
     "bind_flight_schema": BIND_FLIGHT_SCHEMA_SQL,
     "drop_leakage_columns": DROP_LEAKAGE_COLUMNS_SQL,
     "cast_flight_integers": CAST_FLIGHT_INTEGERS_SQL,

@@ -82,3 +82,11 @@ def test_coefficients_name_every_slot(spark, small_dir):
     coefs = queries.glm_coefficients(spark, small_dir)
     assert coefs.count() == names.count() + 1
     assert coefs.join(names.withColumnRenamed("name", "feature"), "feature", "left_anti").collect()[0]["feature"] == "(intercept)"
+
+
+def test_carrier_split_metrics_cover_every_row(spark, small_dir):
+    per_carrier = queries.model_metrics_by_carrier_split(spark, small_dir)
+    totals = {(r["Algorithm"], r["split"]): r["n"] for r in per_carrier.groupBy("Algorithm", "split").agg(F.sum("rows").alias("n")).collect()}
+    split_sizes = {r["split"]: r["count"] for r in queries.train_test_split(spark, small_dir).groupBy("split").count().collect()}
+    assert len(totals) == 8
+    assert all(n == split_sizes[s] for (_, s), n in totals.items())
