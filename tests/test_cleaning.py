@@ -79,3 +79,31 @@ def test_clean_plan_has_no_shuffle_and_prunes(spark, small_dir):
     read_schema = plan.split("ReadSchema")[-1]
     assert re.search(r"[<,]ArrDelay:", read_schema)
     assert not re.search(r"[<,](ArrTime|TaxiIn|AirTime|CarrierDelay):", read_schema)
+
+
+def test_reader_concatenates_files_and_names_them(spark, tmp_path):
+    lines = DIRTY_CSV.splitlines()
+    (tmp_path / "ontime_2008_01_a.csv").write_text("\n".join(lines[:5]) + "\n")
+    (tmp_path / "ontime_2008_02_b.csv").write_text("\n".join(lines[5:]) + "\n")
+    raw = read_csv_extract(spark, str(tmp_path / "ontime_*.csv"))
+    counts = {r["src_file"]: r["count"] for r in raw.groupBy("src_file").count().collect()}
+    assert counts == {"ontime_2008_01_a.csv": 5, "ontime_2008_02_b.csv": 8}
+    short = raw.where("FlightNum = '11'").first()
+    assert short["Cancelled"] is None and short["LateAircraftDelay"] is None
+
+
+def test_reader_without_matching_files_fails(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(Exception):
+        read_csv_extract(spark, str(tmp_path / "nothing_*.csv")).count()
+
+
+def test_fitting_on_no_rows_is_a_clear_error(spark):
+    import pytest
+
+    from flightlab.operators import models
+
+    empty = spark.createDataFrame([], "normFeatures array<double>, ArrDelay double")
+    with pytest.raises(ValueError, match="no training rows"):
+        models.fit(models.gaussian_glm(), empty)
