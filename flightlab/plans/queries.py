@@ -85,10 +85,14 @@ def _test_scored(spark, data_dir) -> DataFrame:
 
 
 def raw_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the extract lines as a raw all-text table with provenance; returns it read back."""
-    raw = _raw(spark, data_dir)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in raw_table_schema().fields]
-    return write_table(raw.select(*cols), new_output(spark, "raw_flights"))
+    """Land the extract lines as a raw all-text table with provenance; returns it read back.
+
+    The lines are read with the fixed schema (29 text fields, file, line, load
+    time) rather than the schema stored with them, so a delivery whose fields
+    were typed differently fails instead of landing silently.
+    """
+    raw = spark.read.schema(raw_table_schema()).parquet(f"{data_dir.rstrip('/')}/flight_records.parquet")
+    return write_table(raw, new_output(spark, "raw_flights"))
 
 
 def bind_flight_schema(spark: SparkSession, data_dir: str) -> DataFrame:
