@@ -32,7 +32,8 @@ _fitted: dict = {}
 
 
 def _key(spark: SparkSession, data_dir: str, what: str):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+    app = spark.conf.get("spark.app.id", None) or str(id(spark))
+    return (app, data_dir.rstrip("/"), what)
 
 
 def _memo(spark: SparkSession, data_dir: str, what: str, build):

@@ -26,7 +26,12 @@ def new_output(spark: SparkSession, name: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    return conf_dir or spark.sparkContext.getCheckpointDir()
+    if conf_dir:
+        return conf_dir
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
 
 
 def materialize(df: DataFrame, name: str = "materialized", reliable: bool = False) -> DataFrame:
