@@ -59,13 +59,22 @@ def _flown(spark, data_dir):
     )
 
 
+def _model_input(spark, data_dir) -> DataFrame:
+    """Clean flights for the model steps, materialized once per data folder.
+
+    Vocabularies, the split and the fits all start from the clean table; writing
+    it once means the raw text is parsed once for all of them.
+    """
+    return _memo(spark, data_dir, "clean", lambda: materialize(_clean(spark, data_dir), "clean_flights"))
+
+
 def _feature_set(spark, data_dir) -> flights.FeatureSet:
     def build():
-        return flights.build_features(_clean(spark, data_dir))
+        return flights.build_features(_model_input(spark, data_dir))
 
     fs = _memo(spark, data_dir, "features", build)
     # Rows are rebuilt per call (lazy); only the learned state is reused.
-    return flights.FeatureSet(fs.vocab, fs.pipeline, fs.pipeline.transform(_clean(spark, data_dir)))
+    return flights.FeatureSet(fs.vocab, fs.pipeline, fs.pipeline.transform(_model_input(spark, data_dir)))
 
 
 def _split_rows(spark, data_dir) -> DataFrame:
