@@ -111,26 +111,32 @@ def bind_flight_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leakage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines without the ten fields only known after landing; 19 text fields plus provenance."""
     return cleaning.drop_leakage(_raw(spark, data_dir))
 
 
 def cast_flight_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowed fields with the 13 numeric ones converted to integers by the lenient rule."""
     return cleaning.cast_integers(cleaning.drop_leakage(_raw(spark, data_dir)))
 
 
 def filter_positive_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast rows whose scheduled elapsed time is a positive number of minutes."""
     return cleaning.filter_positive_duration(cast_flight_integers(spark, data_dir))
 
 
 def filter_not_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with positive duration that were not cancelled (a missing flag fails)."""
     return cleaning.filter_not_cancelled(filter_positive_duration(spark, data_dir))
 
 
 def drop_unused_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown rows without cancellation fields, departure time and tail number."""
     return cleaning.drop_unused(filter_not_cancelled(spark, data_dir))
 
 
 def drop_incomplete_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown rows with every modelling column present: the clean flights."""
     return cleaning.drop_incomplete(drop_unused_columns(spark, data_dir))
 
 
@@ -143,10 +149,12 @@ def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after cleaning, from one pass over the raw lines."""
     return profiling.row_counts(_raw(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: raw, header, positive-duration, not-cancelled and clean rows."""
     return profiling.cleaning_funnel(_raw(spark, data_dir))
 
 
@@ -158,34 +166,42 @@ def rejected_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_flights_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five clean flights for a quick look; which five is unspecified."""
     return profiling.preview(_clean(spark, data_dir), 5)
 
 
 def delay_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest and smallest departure and arrival delay among clean flights."""
     return profiling.column_ranges(_clean(spark, data_dir))
 
 
 def cancelled_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per value of the cancellation flag after the integer cast."""
     return profiling.cancelled_value_counts(_raw(spark, data_dir))
 
 
 def raw_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw field: nulls, NA text, values the integer rule rejects, padding, longest value."""
     return profiling.raw_column_quality(_raw(spark, data_dir))
 
 
 def duplicate_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines whose 29 fields occur more than once, with copies and files."""
     return profiling.duplicate_lines(_raw(spark, data_dir))
 
 
 def late_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered in a later month's file than the month they flew, per file and flight month."""
     return profiling.late_rows(_raw(spark, data_dir))
 
 
 def arrival_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean flights per 15-minute arrival-delay bucket, with each bucket's share."""
     return profiling.delay_histogram(_clean(spark, data_dir))
 
 
 def dedupe_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clean flights over the 15 modelling columns, with how many copies each had."""
     return _clean(spark, data_dir).groupBy(*MODEL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -193,52 +209,64 @@ def dedupe_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_month_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flights, mean delays and late share per carrier."""
     return analytics.carrier_month_delay_summary(_clean(spark, data_dir))
 
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean delays and taxi-out, shortest distance and worst delay per directed route."""
     return analytics.route_delay_profile(_clean(spark, data_dir))
 
 
 def departure_hour_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean delays and late share per scheduled departure hour."""
     return analytics.departure_hour_delay(_clean(spark, data_dir))
 
 
 def origin_state_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, airports and mean arrival delay per state of the departure airport."""
     return analytics.origin_state_delays(_clean(spark, data_dir), read_table(spark, data_dir, "airports"))
 
 
 def carrier_name_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay summary per flown carrier with its registered name, unknown codes kept."""
     return analytics.carrier_name_delays(_clean(spark, data_dir), read_table(spark, data_dir, "carriers"))
 
 
 def aircraft_age_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean delays and aircraft per build year, from flown flights and the registry."""
     return analytics.aircraft_age_delay(_flown(spark, data_dir), read_table(spark, data_dir, "planes"))
 
 
 def tail_rotation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flown flight's departure delay next to its aircraft's previous arrival delay that day."""
     return analytics.tail_rotation_delay(_flown(spark, data_dir))
 
 
 def approx_delay_percentiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival delay per carrier."""
     return analytics.approx_delay_percentiles(_clean(spark, data_dir))
 
 
 def approx_distinct_tails_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and approximate distinct aircraft per carrier and year."""
     return analytics.approx_distinct_tails(_flown(spark, data_dir))
 
 
 def unknown_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier and airport codes of clean flights that the lookups do not know."""
     return analytics.unknown_category_codes(
         _clean(spark, data_dir), read_table(spark, data_dir, "carriers"), read_table(spark, data_dir, "airports")
     )
 
 
 def cancellation_diversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly scheduled, cancelled and diverted flights and their rates per origin."""
     return analytics.cancellation_diversion_rates(_raw(spark, data_dir))
 
 
 def takeoff_message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct wheels-off messages, late arrivals, worst latency and resends per origin."""
     return analytics.takeoff_message_latency(read_table(spark, data_dir, "takeoff_feed"))
 
 
@@ -246,15 +274,18 @@ def takeoff_message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned index of every carrier, origin and destination code, with its frequency."""
     return features.category_vocabulary(_clean(spark, data_dir))
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean flight's carrier, origin and destination replaced by learned indexes."""
     fs = _feature_set(spark, data_dir)
     return fs.rows.select("src_file", "src_line", *[f"{c}Index" for c in CATEGORICAL_COLUMNS])
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean flight's one-hot arrays for carrier, origin and destination."""
     fs = _feature_set(spark, data_dir)
     return features.one_hot_arrays(fs.rows).select("src_file", "src_line", *[f"{c}Vec" for c in CATEGORICAL_COLUMNS])
 
@@ -283,20 +314,24 @@ def encode_categoricals_single_pass(spark: SparkSession, data_dir: str) -> DataF
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean flight's feature array: three one-hot blocks and eleven numbers."""
     fs = _feature_set(spark, data_dir)
     return fs.rows.select("src_file", "src_line", LABEL, vector_to_array("features").alias("features"))
 
 
 def normalize_features_l1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean flight's feature array scaled to unit L1 norm."""
     fs = _feature_set(spark, data_dir)
     return fs.rows.select("src_file", "src_line", LABEL, vector_to_array("normFeatures").alias("normFeatures"))
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and source column of every feature position."""
     return features.slot_names(spark, _feature_set(spark, data_dir).vocab)
 
 
 def feature_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Width each input adds to the feature array and whether it fits the GLM solver."""
     return features.feature_width_check(spark, _feature_set(spark, data_dir).vocab)
 
 
@@ -344,18 +379,21 @@ def glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso prediction for every test flight."""
     m = _models(spark, data_dir)
     scored = m.lasso.transform(flights.test_of(_split_rows(spark, data_dir)))
     return flights.prediction_table(scored, "predictionLR")
 
 
 def lasso_training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasso residual (label minus prediction) for every training flight."""
     m = _models(spark, data_dir)
     scored = m.lasso.transform(flights.train_of(_split_rows(spark, data_dir)))
     return scored.select("src_file", "src_line", (F.col(LABEL) - F.col("predictionLR")).alias("residuals"))
 
 
 def lasso_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and R2 of the lasso on its own training flights."""
     m = _models(spark, data_dir)
     scored = m.lasso.transform(flights.train_of(_split_rows(spark, data_dir)))
     agg = scored.agg(*evaluation.metric_aggs(LABEL, "predictionLR"))
@@ -363,28 +401,33 @@ def lasso_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glm_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge GLM prediction for every test flight."""
     m = _models(spark, data_dir)
     scored = m.glm.transform(flights.test_of(_split_rows(spark, data_dir)))
     return flights.prediction_table(scored, "predictionGLR")
 
 
 def glm_training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge GLM deviance residual for every training flight."""
     m = _models(spark, data_dir)
     scored = m.glm.transform(flights.train_of(_split_rows(spark, data_dir)))
     return scored.select("src_file", "src_line", (F.col(LABEL) - F.col("predictionGLR")).alias("devianceResiduals"))
 
 
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression-tree prediction for every test flight."""
     m = _models(spark, data_dir)
     return flights.prediction_table(m.tree.transform(flights.test_of(_split_rows(spark, data_dir))), "predictionDT")
 
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest prediction for every test flight."""
     m = _models(spark, data_dir)
     return flights.prediction_table(m.forest.transform(flights.test_of(_split_rows(spark, data_dir))), "predictionRF")
 
 
 def taxi_out_delay_stump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best single taxi-out threshold for arrival delay over all clean flights."""
     return models.best_stump(_clean(spark, data_dir), "TaxiOut")
 
 
@@ -433,6 +476,7 @@ def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R2 of departure delay used as a naive forecast of arrival delay over clean flights."""
     return evaluation.regression_r2(_clean(spark, data_dir), LABEL, "DepDelay")
 
 
@@ -441,6 +485,7 @@ def _all_scored(spark, data_dir) -> DataFrame:
 
 
 def model_metrics_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and R2 of all four models on both the training and the test flights."""
     return evaluation.metrics_by_split(_all_scored(spark, data_dir))
 
 
@@ -451,16 +496,19 @@ def delay_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test flight with the four models' predictions side by side."""
     return flights.prediction_table(
         _test_scored(spark, data_dir), "predictionLR", "predictionGLR", "predictionDT", "predictionRF"
     )
 
 
 def join_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test flight with its lasso and GLM predictions side by side."""
     return flights.prediction_table(_test_scored(spark, data_dir), "predictionLR", "predictionGLR")
 
 
 def join_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test flight with its tree and forest predictions side by side."""
     return flights.prediction_table(_test_scored(spark, data_dir), "predictionDT", "predictionRF")
 
 
@@ -472,22 +520,27 @@ def model_metrics_by_carrier_split(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test flights, RMSE and mean error of each model per carrier."""
     return evaluation.error_by(_test_scored(spark, data_dir), ["UniqueCarrier"])
 
 
 def worst_predictions_top20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 test flights each model misses by the most minutes."""
     return evaluation.worst_predictions(_test_scored(spark, data_dir), 20)
 
 
 def residual_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of each model's test residuals."""
     return evaluation.residual_quantiles(_test_scored(spark, data_dir))
 
 
 def monthly_error_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE and mean label of each model per flight month."""
     return evaluation.monthly_error_drift(_test_scored(spark, data_dir))
 
 
 def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of predicting the training mean for every test flight."""
     return evaluation.mean_baseline(_split_rows(spark, data_dir))
 
 
