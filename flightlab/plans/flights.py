@@ -8,6 +8,7 @@ all four model fits and all scoring passes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -79,14 +80,25 @@ def test_of(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
-def fit_delay_models(train: DataFrame, lasso_iter: int = 10) -> DelayModels:
-    """Fit the lasso, Gaussian GLM, regression tree and random forest on the same rows."""
-    return DelayModels(
-        lasso=models.fit(models.lasso(max_iter=lasso_iter), train),
-        glm=models.fit(models.gaussian_glm(), train),
-        tree=models.fit(models.decision_tree(), train),
-        forest=models.fit(models.random_forest(), train),
-    )
+def fit_delay_models(train: DataFrame, lasso_iter: int = 10, concurrent: bool = True) -> DelayModels:
+    """Fit the lasso, Gaussian GLM, regression tree and random forest on the same rows.
+
+    The four fits are independent, so by default they are submitted from four
+    driver threads: Spark schedules their jobs side by side, and the light linear
+    fits overlap the forest instead of waiting for it.  Seeds are fixed, so the
+    fitted models do not depend on the order in which jobs run.
+    """
+    estimators = {
+        "lasso": models.lasso(max_iter=lasso_iter),
+        "glm": models.gaussian_glm(),
+        "tree": models.decision_tree(),
+        "forest": models.random_forest(),
+    }
+    if not concurrent:
+        return DelayModels(**{k: models.fit(e, train) for k, e in estimators.items()})
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        futures = {k: pool.submit(models.fit, e, train) for k, e in estimators.items()}
+        return DelayModels(**{k: f.result() for k, f in futures.items()})
 
 
 def with_array(df: DataFrame, col: str = "normFeatures") -> DataFrame:
