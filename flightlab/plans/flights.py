@@ -125,14 +125,16 @@ def write_clean_table(spark: SparkSession, data_dir: str, path: str | None = Non
     return table, counts
 
 
-def write_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[DataFrame, str]:
+def write_feature_table(
+    spark: SparkSession, data_dir: str, path: str | None = None, fs: FeatureSet | None = None
+) -> tuple[DataFrame, str]:
     """Write the encoded feature table and save the fitted feature pipeline beside it.
 
     Vectors are stored as MLlib sparse vectors (14 non-zero entries per flight
     whatever the vocabulary width); the returned table expands them to dense
-    arrays on read.
+    arrays on read.  ``fs`` reuses an already learned feature set.
     """
-    fs = build_features(clean_table(spark, data_dir))
+    fs = fs or build_features(clean_table(spark, data_dir))
     out = path or new_output(spark, "flight_features")
     fs.pipeline.write().save(f"{out}/pipeline")
     table = fs.rows.select(

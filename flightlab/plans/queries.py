@@ -343,7 +343,7 @@ def inspect_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalized feature table, saving the fitted vocabularies beside it."""
-    table, _ = flights.write_feature_table(spark, data_dir)
+    table, _ = flights.write_feature_table(spark, data_dir, fs=_feature_set(spark, data_dir))
     return table
 
 
