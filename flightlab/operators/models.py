@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from flightlab.sources.schema import LABEL
 
 FEATURES = "normFeatures"
+# Seeds the JVM estimators use when none is set (the hash of their class names),
+# passed explicitly so fits from Python match fits from Scala or Java.
 TREE_SEED = 926680331
 FOREST_SEED = 235498149
 
