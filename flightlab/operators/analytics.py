@@ -126,8 +126,8 @@ def tail_rotation_delay(flown: DataFrame) -> DataFrame:
     the previous departure time, found on per-(tail, day, departure) aggregates (at
     most one row per scheduled minute of the day).  The slot is one struct key
     (struct equality treats missing date fields as equal, as the window does), so
-    the window, the aggregate and the join share one hash partitioning and the
-    flight rows are shuffled once.
+    the window and the join share one hash partitioning and whole flight rows are
+    shuffled once; the per-slot aggregate shuffles one partial row per slot.
     """
     rows = flown.where(
         F.col("TailNum").isNotNull() & F.col("ArrDelay").isNotNull() & F.col("CRSDepTime").isNotNull()
@@ -142,6 +142,8 @@ def tail_rotation_delay(flown: DataFrame) -> DataFrame:
     ranked = rows.withColumn("prev_in_slot", F.lag("ArrDelay").over(within)).withColumn(
         "first_in_slot", F.row_number().over(within) == 1
     )
+    # A second, column-pruned read of the flown rows, reduced by partial
+    # aggregation to one row per slot before its (small) shuffle.
     last_of_slot = rows.groupBy("slot").agg(
         F.max_by("ArrDelay", F.struct("src_file", "src_line")).alias("slot_last")
     )
