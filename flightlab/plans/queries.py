@@ -519,6 +519,22 @@ def model_metrics_by_carrier_split(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def hub_route_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE of each model on routes that touch the busiest origin airport versus all others.
+
+    The hub is the origin with the most clean flights (ties by code); it is one
+    value from a per-origin count, passed to the scoring rows as a literal.
+    """
+    per_origin = _model_input(spark, data_dir).groupBy("Origin").agg(F.count(F.lit(1)).alias("n"))
+    hub = per_origin.orderBy(F.col("n").desc(), F.col("Origin").asc()).first()["Origin"]
+    scored = _test_scored(spark, data_dir).withColumn(
+        "hub_route", (F.col("Origin") == F.lit(hub)) | (F.col("Dest") == F.lit(hub))
+    )
+    return evaluation.metrics_by(scored, ["hub_route"]).select(
+        "Algorithm", F.lit(hub).alias("hub"), "hub_route", F.col("rows").alias("flights"), "RMSE", "R2"
+    )
+
+
 def error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test flights, RMSE and mean error of each model per carrier."""
     return evaluation.error_by(_test_scored(spark, data_dir), ["UniqueCarrier"])

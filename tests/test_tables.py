@@ -90,3 +90,16 @@ def test_carrier_split_metrics_cover_every_row(spark, small_dir):
     split_sizes = {r["split"]: r["count"] for r in queries.train_test_split(spark, small_dir).groupBy("split").count().collect()}
     assert len(totals) == 8
     assert all(n == split_sizes[s] for (_, s), n in totals.items())
+
+
+def test_hub_route_error_splits_the_test_rows(spark, small_dir):
+    rows = queries.hub_route_error(spark, small_dir).collect()
+    test_rows = queries.train_test_split(spark, small_dir).where("split = 'test'").count()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r["Algorithm"], []).append(r)
+    assert len(by_model) == 4
+    for group in by_model.values():
+        assert {r["hub_route"] for r in group} == {True, False}
+        assert sum(r["flights"] for r in group) == test_rows
+        assert len({r["hub"] for r in group}) == 1
