@@ -109,6 +109,18 @@ def byte_column(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     return batch.column(name).cast(pa.binary()).to_pylist()
 
 
+def portions(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[list[str]]:
+    """The texts in order, decoded (null: empty), in lists of about ``size`` bytes."""
+    held, total = [], 0
+    for t in texts:
+        held.append((t or b"").decode("utf-8", "replace"))
+        total += len(t or b"")
+        if total >= size:
+            yield held
+            held, total = [], 0
+    yield held
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch; it returns the columns of one output batch."""
     fields = StructType.fromDDL(schema)

@@ -45,66 +45,56 @@ def ranked_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary({p: -math.log(r) for r, p in enumerate(pieces, 2)})
 
 
-class WordTrie(dict):
-    """Pieces of each word met so far; an unseen word is inserted in the trie when asked for.
+class WordCounts(dict):
+    """Pieces of each word met so far.
 
-    Nodes are numbers: ``children`` maps (node, character) to a node, and the two lists hold
-    the best score of each node's prefix and its pieces.  A character that no piece covers
-    counts as its UTF-8 bytes.  At ``max_nodes`` the trie starts afresh, which costs time but
-    changes no count.
+    New words are inserted in sorted order, which is a depth-first walk of their trie: the
+    prefix a word shares with the one before it is solved already, and only one path of the
+    trie is held.  At ``max_words`` the counts start afresh, which costs time but changes none.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_nodes: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, max_words: int = 1_000_000):
         super().__init__()
-        self.vocabulary, self.max_nodes = vocabulary, max_nodes
-        self.restart()
-
-    def restart(self) -> None:
-        self.clear()
-        self.children: dict[int, int] = {}
-        self.best, self.pieces = [0.0], [0]
-
-    def __missing__(self, word: str) -> int:
-        if len(self.best) > self.max_nodes:
-            self.restart()
-        marked, children, path = WORD_START + word, self.children, [0]
-        for end, character in enumerate(marked, 1):
-            edge = path[-1] << 21 | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = len(self.best)
-                self.solve(marked, end, path)
-            path.append(node)
-        self[word] = self.pieces[path[-1]]
-        return self[word]
-
-    def solve(self, word: str, end: int, path: list[int]) -> None:
-        """Best segmentation of the first ``end`` characters from those of all shorter prefixes."""
-        endings, best = self.vocabulary.endings, self.best
-        top = best[path[-1]] + self.vocabulary.unknown
-        pieces = self.pieces[path[-1]] + len(word[end - 1].encode("utf-8", "replace"))
-        for start in range(end - 1, -1, -1):
-            gain = endings.get(word[start:end])
-            if gain is None:
-                break
-            if best[path[start]] + gain > top:
-                top, pieces = best[path[start]] + gain, self.pieces[path[start]] + 1
-        best.append(top)
-        self.pieces.append(pieces)
+        self.vocabulary, self.max_words = vocabulary, max_words
+
+    def insert(self, words: set[str]) -> None:
+        if len(self) > self.max_words:
+            self.clear()
+        endings, unknown = self.vocabulary.endings.get, self.vocabulary.unknown
+        before, best, pieces = WORD_START, [0.0], [0]  # by length of the prefix
+        for word in sorted(words - self.keys()):
+            marked = WORD_START + word
+            end = min(len(before), len(marked), len(best) - 1)
+            if before[:end] != marked[:end]:
+                end = next(k for k in range(end) if before[k] != marked[k])
+            del best[end + 1 :], pieces[end + 1 :]
+            for end in range(end + 1, len(marked) + 1):
+                # Without a piece that ends here, the last character counts as its UTF-8 bytes.
+                top, count = best[-1] + unknown, None
+                for start in range(end - 1, -1, -1):
+                    gain = endings(marked[start:end])
+                    if gain is None:
+                        break
+                    if best[start] + gain > top:
+                        top, count = best[start] + gain, pieces[start] + 1
+                best.append(top)
+                pieces.append(pieces[-1] + len(marked[end - 1].encode("utf-8", "replace")) if count is None else count)
+            self[word], before = pieces[-1], marked
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``n_words`` and ``n_tokens`` of every whole text; both are 0 for a null or blank text."""
-    tries: list[WordTrie] = []  # one for each task, filled as its batches go by
+    held: list[WordCounts] = []  # one for each task, filled as its batches go by
 
     def count(batch):
-        if not tries:
-            tries.append(WordTrie(vocabulary))
+        if not held:
+            held.append(WordCounts(vocabulary))
         words, tokens = [], []
-        for t in tx.byte_column(batch, text):
-            found = (t or b"").decode("utf-8", "replace").split()
-            words.append(len(found))
-            tokens.append(sum(map(tries[0].__getitem__, found)))
+        for texts in tx.portions(tx.byte_column(batch, text)):
+            found = [t.split() for t in texts]
+            held[0].insert(set().union(*found))
+            words += map(len, found)
+            tokens += (sum(map(held[0].__getitem__, f)) for f in found)
         return {key: batch.column(key), "n_words": words, "n_tokens": tokens}
 
     schema = f"`{key}` {documents.schema[key].dataType.simpleString()}, n_words long, n_tokens long"

@@ -162,9 +162,9 @@ def fit(samples: Sequence[tuple[int, bytes]], buckets: int = 1 << 20, rounds: in
     toxic_sum = np.add.reduceat(evidence(_sigmoid(forward + backward)), np.cumsum(length) - length)
     x = np.stack([np.log(toxic_sum + 1e-3), np.ones(len(labels))])
     w, weight = np.array(model.document), np.where(labels == 1, 0.5 / (labels == 1).mean(), 0.5 / (labels == 0).mean())
-    for _ in range(30):  # Newton steps of a small ridge logistic regression
+    for _ in range(100):  # bounded Newton steps of a small ridge logistic regression
         p = _sigmoid(w @ x)
-        w = w + np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + np.eye(2), x @ (weight * (labels - p)) - w)
+        w = w + np.clip(np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + np.eye(2), x @ (weight * (labels - p)) - w), -0.3, 0.3)
     model.document = (float(w[0]), float(w[1]))
     weight = np.zeros(buckets, np.float32)
     weight[useful] = model.weight[1:]
