@@ -120,7 +120,7 @@ def fit(samples: Sequence[tuple[int, bytes]], buckets: int = 1 << 20, rounds: in
     for label, f in rows:
         holders[label, np.unique(f)] += 1
     share = (holders + [[0.5], [0.0]]) / np.bincount(labels, minlength=2)[:, None]
-    sign = (holders[1] >= max(5, 0.01 * labels.sum())) & (share[1] > 30 * share[0])
+    sign = (holders[1] >= max(5, 0.02 * labels.sum())) & (share[1] > 30 * share[0])
     sign[0] = False
 
     length = np.array([len(f) for _, f in rows])
