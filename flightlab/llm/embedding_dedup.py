@@ -2,9 +2,9 @@
 
 Vectors are scaled to length one and cut in two halves, each with its own codebook.
 A pair of nearest codewords names a cell of a fine grid that costs only two small
-codebooks.  A vector visits cells in the order of their least possible distance from
-it and stops where no vector within the threshold can lie any more, so its target
-recall is complete.  Vectors met in the visited cells are compared exactly.
+codebooks.  A vector visits cells in the order of their least possible distance from it,
+up to the distance within which the target recall of vectors at the threshold is reached.
+Vectors met in the visited cells are compared exactly.
 """
 
 from __future__ import annotations
@@ -40,11 +40,29 @@ def least_distances(half: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray,
     """Nearest codeword, and the squared distance to each codeword's region at least."""
     distance = (half**2).sum(1)[:, None] + (centres**2).sum(1)[None, :] - 2 * half @ centres.T
     nearest = distance.argmin(axis=1)
-    apart = np.sqrt(((centres[nearest][:, None, :] - centres[None, :, :]) ** 2).sum(axis=2))
+    apart = np.sqrt(np.maximum((centres**2).sum(1)[:, None] + (centres**2).sum(1)[None, :] - 2 * centres @ centres.T, 0))[nearest]
     beyond = distance - distance[np.arange(len(half)), nearest][:, None]
     return nearest, (np.maximum(beyond, 0) / np.maximum(2 * apart, 1e-12)) ** 2
 
 
+def visit_limit(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], threshold: float, recall: float, trials: int = 20_000) -> float:
+    """Distance within which vectors at the threshold have their cells, but for a share of 1 - ``recall``.
+
+    Each trial turns a sampled vector in a random direction until its cosine with the old one is
+    ``threshold``; pairs that are closer lie in nearer cells.
+    """
+    random = np.random.default_rng(11)
+    old = sample[random.integers(0, len(sample), trials)]
+    turn = random.normal(size=old.shape)
+    turn -= (turn * old).sum(axis=1, keepdims=True) * old
+    new = threshold * old + np.sqrt(1 - threshold**2) * turn / np.maximum(np.sqrt((turn**2).sum(axis=1, keepdims=True)), 1e-12)
+    middle, row = len(books[0][0]), np.arange(trials)
+    total = np.zeros(trials)
+    for part, book in zip((slice(None, middle), slice(middle, None)), books):
+        total += least_distances(old[:, part], book)[1][row, least_distances(new[:, part], book)[0]]
+    return min(float(np.quantile(total, recall)) * 1.05, 2 - 2 * threshold) + 1e-9
+
+
 def cells_within(first: np.ndarray, second: np.ndarray, limit: float) -> list[int]:
     """Cells in the order of the sum of two distances, up to ``limit`` (multi-sequence traversal)."""
     rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
@@ -66,14 +84,15 @@ def unit(vectors: list) -> np.ndarray:
 
 def embedding_groups(
     embeddings: DataFrame, threshold: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    words: int = 16, sample_rows: int = 10_000, block_rows: int = 2_000,
+    words: int | None = None, recall: float = 0.9999, sample_rows: int = 10_000, block_rows: int = 2_000,
 ) -> DataFrame:
     """Links and group of every vector among those of its label.
 
     ``n_links`` counts the other vectors with a cosine of ``threshold`` or more, ``component_id`` is
     the smallest key reached by links.  A vector that is null, zero or holds a null or non-finite
     component, or has no label, is linked with nothing.  Equal vectors are reduced to one first.  The
-    codebooks are fitted on about ``sample_rows`` vectors; every vector is indexed.  Vectors of another
+    codebooks are fitted on about ``sample_rows`` vectors and have ``words`` codewords each (default: more
+    for larger tables); every vector is indexed.  Vectors of another
     length than the rest are compared among themselves.
     """
     kind, label_kind = embeddings.schema[key].dataType.simpleString(), embeddings.schema[label].dataType.simpleString()
@@ -89,7 +108,7 @@ def embedding_groups(
         same = distinct.where(F.col("size") == size)
         share = F.lit(int(min(1.0, sample_rows / count) * 1_000_000))
         sample = same.where(F.pmod(F.xxhash64("first"), F.lit(1_000_000)) < share).select("vector").collect()
-        found.append(_links(same, unit([r[0] for r in sample]) if sample else np.eye(1, size), threshold, words, block_rows, kind, label_kind))
+        found.append(_links(same, unit([r[0] for r in sample]) if sample else np.eye(1, size), threshold, recall, words or min(1024, max(4, int((count / 200) ** 0.5))), block_rows, kind, label_kind))
     if not found:
         return embeddings.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"), F.lit(True).alias("kept"))
     links = found[0]
@@ -109,11 +128,11 @@ def embedding_groups(
     return result.select(F.col("key").alias(key), "n_links", "component_id", (F.col("key") == F.col("component_id")).alias("kept"))
 
 
-def _links(distinct: DataFrame, sample: np.ndarray, threshold: float, words: int, block_rows: int, kind: str, label_kind: str) -> DataFrame:
+def _links(distinct: DataFrame, sample: np.ndarray, threshold: float, recall: float, words: int, block_rows: int, kind: str, label_kind: str) -> DataFrame:
     """(first, least, linked): copies of other vectors linked with a vector, and the least vector of its group in one comparison."""
     middle = sample.shape[1] // 2
     books = codebook(sample[:, :middle], words), codebook(sample[:, middle:], words)
-    limit = 2 - 2 * threshold + 1e-9  # squared distance of unit vectors at the threshold
+    limit = visit_limit(sample, books, threshold, recall)
 
     def visit(batch):
         v = unit(batch.column("vector").to_pylist()) if batch.num_rows else np.zeros((0, sample.shape[1]))
