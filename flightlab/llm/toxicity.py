@@ -174,9 +174,9 @@ def fit(samples: Sequence[tuple[int, bytes]], buckets: int = 1 << 20, rounds: in
 
 def tag_texts(texts: Sequence[bytes | None], model: TagModel) -> list[tuple[float, list[list[int]]]]:
     """Document score and offending [start, end) byte spans of each text."""
-    found = [token_features(t, len(model.weight)) for t in texts]
+    found = [model.emissions(token_features(t, len(model.weight))) for t in texts]
     length = np.array([len(f) for f in found], np.int64)
-    emission = np.concatenate([model.emissions(f) for f in found]) if found else np.zeros(0)
+    emission = np.concatenate(found) if found else np.zeros(0)
     forward, backward = messages(emission, length, model.pairs)
     toxic = _sigmoid(forward + backward)
     out, at = [], 0
@@ -203,7 +203,7 @@ def score_toxicity(documents: DataFrame, model: TagModel, key: str = "doc_id", t
     return tx.map_batches(documents.select(key, text), score, schema)
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, rows_per_label: int = 1000) -> TagModel:
+def fit_on_labels(documents: DataFrame, labels: DataFrame, rows_per_label: int = 800) -> TagModel:
     """Fit on a bounded sample of the labelled documents."""
     known = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
     return fit(tx.bounded_sample(known, "doc_id", "toxic", "text", rows_per_label, max_bytes=16_384))
