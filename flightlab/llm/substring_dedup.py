@@ -126,14 +126,14 @@ def repeated_windows(snippets: list[bytes], count: np.ndarray, lead: np.ndarray,
     ends = np.append(cut[1:], len(by)) - 1
     true = np.ones(len(by), bool)
     for edge in (cut, ends):
-        for at in range(0, len(edge), 100_000):
-            part = by[edge[at : at + 100_000]]
+        for at in range(0, len(edge), 10_000):
+            part = by[edge[at : at + 10_000]]
             window = np.arange(length)
             true[part] &= (data[a[part][:, None] + window] == data[b[part][:, None] + window]).all(axis=1)
     return member[true], (lead[member] - left)[true]
 
 
-def find_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", task_snippets: int = 30_000, hot_snippets: int = 200_000) -> DataFrame:
+def find_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text", task_snippets: int = 15_000, hot_snippets: int = 200_000) -> DataFrame:
     """(key, spans): byte spans [start, end) covered by a string of ``length`` bytes that starts elsewhere too.
 
     Spans of one document may overlap.  An anchor with more than ``hot_snippets`` different
