@@ -159,9 +159,12 @@ def bounded_sample(df: DataFrame, key: str, label: str, text: str, rows_per_labe
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     if not counts:
         return []
+    shares = {value: int(min(1.0, rows_per_label / count) * 1_000_000) for value, count in counts.items()}
     share = F.lit(0)
-    for value, count in counts.items():
-        share = F.when(F.col(label) == F.lit(value), int(min(1.0, rows_per_label / count) * 1_000_000)).otherwise(share)
-    chosen = df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < share)
+    for value, rows in shares.items():
+        share = F.when(F.col(label) == F.lit(value), rows).otherwise(share)
+    place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
+    # The second filter needs only the key, so it reaches the scan below a join with the labels.
+    chosen = df.where(place < share).where(place < max(shares.values()))
     rows = chosen.select(key, label, F.col(text).cast("binary")).collect()
     return [(r[1], bytes(r[2])) for r in sorted(rows, key=lambda r: (str(r[1]), r[0]))]
