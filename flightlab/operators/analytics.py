@@ -42,7 +42,7 @@ def route_delay_profile(clean: DataFrame) -> DataFrame:
 
 def departure_hour_delay(clean: DataFrame) -> DataFrame:
     """Delay by scheduled departure hour (hhmm div 100; 2400 stays 24)."""
-    hour = F.floor(F.col("CRSDepTime") / 100).cast("int")
+    hour = F.expr("CRSDepTime div 100").cast("int")
     return clean.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.avg("DepDelay").alias("avg_dep_delay"),

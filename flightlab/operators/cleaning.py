@@ -89,11 +89,6 @@ def cleaning_stage(raw: DataFrame) -> Column:
     )
 
 
-def with_cleaning_stage(raw: DataFrame, name: str = "reason") -> DataFrame:
-    """Raw rows with the first failing rule attached (null when clean)."""
-    return raw.withColumn(name, cleaning_stage(raw))
-
-
 __all__ = [
     "LEAKAGE_COLUMNS",
     "clean_flights",
@@ -103,6 +98,5 @@ __all__ = [
     "drop_incomplete",
     "filter_positive_duration",
     "filter_not_cancelled",
-    "with_cleaning_stage",
     "cleaning_stage",
 ]

@@ -108,8 +108,12 @@ def model_summary(by_split: DataFrame) -> DataFrame:
     chosen = (F.col("Algorithm") == "LINEAR REGRESSION") & (F.col("split") == "train") | (
         (F.col("Algorithm") != "LINEAR REGRESSION") & (F.col("split") == "test")
     )
-    order = F.array_position(F.array(*[F.lit(a) for a, _ in ALGORITHMS]), F.col("Algorithm"))
-    return by_split.where(chosen).orderBy(order).select("Algorithm", "RMSE", "R2")
+    return in_summary_order(by_split.where(chosen).select("Algorithm", "RMSE", "R2"))
+
+
+def in_summary_order(summary: DataFrame) -> DataFrame:
+    """The summary's rows in the fixed order of the models; a table read back has no order of its own."""
+    return summary.orderBy(F.array_position(F.array(*[F.lit(a) for a, _ in ALGORITHMS]), F.col("Algorithm")))
 
 
 def error_by(predictions: DataFrame, keys: list[str]) -> DataFrame:

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlab.sources.schema import CATEGORICAL_COLUMNS, NUMERIC_FEATURES
+from flightlab.sources.schema import CATEGORICAL_COLUMNS, MODEL_COLUMNS, NUMERIC_FEATURES
 
+# Columns that name a delivered line.
+PROVENANCE = ("src_file", "src_line")
 # Largest vocabulary accepted per column; each code becomes one vector slot.
 MAX_VOCABULARY = 1 << 16
 # Widest feature vector the Gaussian GLM (normal-equation solver) accepts.
@@ -159,12 +161,6 @@ def one_hot_arrays(df: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
     return df.withColumns({f"{c}Vec": vector_to_array(F.col(f"{c}Vec")) for c in columns})
 
 
-def l1_normalize_array(col: str) -> F.Column:
-    """Array divided by the sum of absolute values of its entries; all-zero arrays unchanged."""
-    norm = F.aggregate(col, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    return F.when(norm == 0, F.col(col)).otherwise(F.transform(col, lambda x: x / norm))
-
-
 def slot_names(spark: SparkSession, vocab: Vocabulary) -> DataFrame:
     """(slot, source, name) for every feature position."""
     return spark.createDataFrame(vocab.slots(), "slot int, source string, name string")
@@ -245,13 +241,13 @@ def inspect_features(indexed: DataFrame, vocab: Vocabulary, numeric=NUMERIC_FEAT
     )
 
 
-def split_bucket(seed: int = 42, buckets: int = 10000):
-    """Bucket in [0, buckets) from the first 32 bits of md5('<seed>:<src_file>:<src_line>').
+def split_bucket(seed: int = 42, buckets: int = 10000, columns=PROVENANCE):
+    """Bucket in [0, buckets) from the first 32 bits of md5('<seed>:<column>:<column>...').
 
-    A plain function of the row's file, line and the seed, computable in any SQL
-    engine with md5, so the split can be reproduced outside Spark.
+    A plain function of the row and the seed, computable in any SQL engine with md5, so
+    the split can be reproduced outside Spark.
     """
-    key = F.concat_ws(":", F.lit(str(seed)), F.col("src_file"), F.col("src_line").cast("string"))
+    key = F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in columns])
     first32 = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
     return F.pmod(first32, F.lit(buckets))
 
@@ -260,9 +256,10 @@ def train_test_split(df: DataFrame, seed: int = 42, train_fraction: float = 0.7,
     """Append ``split`` ('train' or 'test') from a seeded hash of the row's file and line.
 
     The assignment depends only on the row and the seed, not on partitioning, and
-    rows that are copies of each other (same file and line) share a side.
+    rows that are copies of each other (same file and line) share a side.  Rows read from
+    files without line numbers are split by a hash of their modelling columns.
     """
-    h = split_bucket(seed, buckets)
+    h = split_bucket(seed, buckets, PROVENANCE if set(PROVENANCE) <= set(df.columns) else MODEL_COLUMNS)
     return df.withColumn(
         "split", F.when(h < int(round(train_fraction * buckets)), F.lit("train")).otherwise(F.lit("test"))
     )

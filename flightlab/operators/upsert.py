@@ -30,11 +30,12 @@ DAILY_KEY = ["flight_date", "UniqueCarrier", "Origin"]
 
 
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet table at ``path``, or None when no row has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+        # A first delivery without clean rows leaves a folder without files.
+        if any(reason in str(e) for reason in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
@@ -64,6 +65,7 @@ def merge_file_rows(clean_rows: DataFrame, target: str) -> None:
     merged = merged.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
     (
         materialize(merged, "upsert_staging", reliable=True)
+        .hint("rebalance", "src_file")  # few files per partition, however many tasks write
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("src_file")
@@ -97,30 +99,10 @@ def flight_date() -> F.Column:
     return ts.cast("date")
 
 
-def daily_partials(clean_rows: DataFrame) -> DataFrame:
-    """Per-key partial sums of a batch of clean flights (rows with an invalid date are dropped)."""
-    return (
-        clean_rows.select(
-            flight_date(),
-            "UniqueCarrier",
-            "Origin",
-            "ArrDelay",
-        )
-        .toDF("flight_date", "UniqueCarrier", "Origin", "ArrDelay")
-        .where(F.col("flight_date").isNotNull())
-        .groupBy(*DAILY_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("flights"),
-            F.sum("ArrDelay").cast("long").alias("arr_delay_sum"),
-            F.count_if(F.col("ArrDelay") >= 15).alias("late_flights"),
-        )
-    )
-
-
 def merge_daily_batch(clean_rows: DataFrame, target: str, batch_id: str) -> None:
     """Merge one batch of clean flights into the daily table; re-running a batch is a no-op.
 
-    The batch's partial sums overwrite the batch's own delta partition only.
+    Flights whose date does not exist are kept under a null date.  The batch's partial sums overwrite the batch's own delta partition only.
     """
     merge_daily_batches(clean_rows.withColumn("batch", F.lit(batch_id)), target)
 
@@ -133,7 +115,6 @@ def merge_daily_batches(clean_rows: DataFrame, target: str) -> None:
     """
     partials = (
         clean_rows.withColumn("flight_date", flight_date())
-        .where(F.col("flight_date").isNotNull())
         .groupBy("batch", *DAILY_KEY)
         .agg(
             F.count(F.lit(1)).alias("flights"),
@@ -142,7 +123,8 @@ def merge_daily_batches(clean_rows: DataFrame, target: str) -> None:
         )
     )
     (
-        partials.write.mode("overwrite")
+        partials.hint("rebalance", "batch")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(f"{target}/deltas")
@@ -157,10 +139,23 @@ def _summed(parts: DataFrame) -> DataFrame:
     )
 
 
+def _folded(spark: SparkSession, target: str) -> DataFrame:
+    """Batches that a compaction has already added to the base."""
+    folded = _read_if_present(spark, f"{target}/folded")
+    return spark.createDataFrame([], "batch string") if folded is None else folded
+
+
+def _deltas(spark: SparkSession, target: str) -> DataFrame | None:
+    """Deltas that the base does not hold yet; a folded batch that runs again is ignored."""
+    table = _read_if_present(spark, f"{target}/deltas")
+    if table is None:
+        return None
+    return table.withColumn("batch", F.col("batch").cast("string")).join(_folded(spark, target), "batch", "left_anti")
+
+
 def _parts(spark: SparkSession, target: str) -> DataFrame:
     parts = spark.createDataFrame([], DELTA_SCHEMA)
-    for sub in ("base", "deltas"):
-        table = _read_if_present(spark, f"{target}/{sub}")
+    for table in (_read_if_present(spark, f"{target}/base"), _deltas(spark, target)):
         if table is not None:
             parts = parts.unionByName(table.select(*DELTA_SCHEMA.names))
     return parts
@@ -178,5 +173,9 @@ def read_daily(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact_daily(spark: SparkSession, target: str, new_target: str) -> None:
-    """Fold base and deltas of ``target`` into a single base at ``new_target``."""
+    """Fold base and deltas of ``target`` into a single base at ``new_target``, and note the folded batches."""
+    folded, deltas = _folded(spark, target), _deltas(spark, target)
+    if deltas is not None:
+        folded = folded.unionByName(deltas.select("batch").distinct())
+    folded.write.mode("errorifexists").parquet(f"{new_target}/folded")
     _summed(_parts(spark, target)).write.mode("errorifexists").parquet(f"{new_target}/base")

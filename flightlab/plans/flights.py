@@ -60,14 +60,13 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_features(clean: DataFrame, single_pass: bool = True) -> FeatureSet:
     """Learn vocabularies on all clean flights, then index, one-hot, assemble, normalize."""
     vocab = features.learn_vocabulary(clean, single_pass=single_pass)
-    features.check_width(vocab)
     pipeline = features.fit_feature_model(clean, vocab)
     return FeatureSet(vocab, pipeline, pipeline.transform(clean))
 
 
 def split_rows(fs: FeatureSet, seed: int = SPLIT_SEED) -> DataFrame:
     """Encoded rows with their split, materialized once for every model and metric."""
-    keep = ["src_file", "src_line", *MODEL_COLUMNS, "normFeatures"]
+    keep = [*[c for c in features.PROVENANCE if c in fs.rows.columns], *MODEL_COLUMNS, "normFeatures"]
     rows = features.train_test_split(fs.rows.select(*keep), seed=seed)
     return materialize(rows)
 

@@ -5,8 +5,9 @@
 whole tables it needs and composes operators; nothing is sampled or capped
 except where a limit is the point of the query (a preview, a top-k report).
 
-Fitted vocabularies and models are reused within one Spark application for the
-same data folder, so a session answering many model queries fits each model once.
+Fitted vocabularies and models are reused within one Spark application while the files
+of the flight table stay the same, so a session answering many model queries fits each
+model once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from flightlab.operators import analytics, cleaning, evaluation, features, models, profiling, upsert
 from flightlab.operators.scoring import LinearScorer, score_takeoffs
 from flightlab.plans import flights
-from flightlab.plans.storage import materialize, new_output, write_table
+from flightlab.plans.storage import materialize, new_output, table_version, write_table
 from flightlab.sources.schema import CATEGORICAL_COLUMNS, LABEL, MODEL_COLUMNS, raw_table_schema
 from flightlab.sources.tables import bind_schema, positional_fields, read_flight_records, read_table
 
@@ -33,7 +34,7 @@ _fitted: dict = {}
 
 def _key(spark: SparkSession, data_dir: str, what: str):
     app = spark.conf.get("spark.app.id", None) or str(id(spark))
-    return (app, data_dir.rstrip("/"), what)
+    return (app, data_dir.rstrip("/"), table_version(spark, f"{data_dir.rstrip('/')}/flight_records.parquet"), what)
 
 
 def _memo(spark: SparkSession, data_dir: str, what: str, build):
@@ -82,9 +83,11 @@ def _split_rows(spark, data_dir) -> DataFrame:
 
 
 def _models(spark, data_dir) -> flights.DelayModels:
-    return _memo(
-        spark, data_dir, "models", lambda: flights.fit_delay_models(flights.train_of(_split_rows(spark, data_dir)))
-    )
+    def build():
+        features.check_width(_feature_set(spark, data_dir).vocab)  # the GLM solver's limit; features have none
+        return flights.fit_delay_models(flights.train_of(_split_rows(spark, data_dir)))
+
+    return _memo(spark, data_dir, "models", build)
 
 
 def _test_scored(spark, data_dir) -> DataFrame:
@@ -492,7 +495,7 @@ def model_metrics_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: clean, encode, split, fit four models, and the four-row RMSE / R2 table."""
     summary = evaluation.model_summary(evaluation.metrics_by_split(_all_scored(spark, data_dir)))
-    return write_table(summary, new_output(spark, "delay_model_summary"))
+    return evaluation.in_summary_order(write_table(summary, new_output(spark, "delay_model_summary")))
 
 
 def prediction_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

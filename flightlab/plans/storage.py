@@ -11,6 +11,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,6 +53,16 @@ def materialize(df: DataFrame, name: str = "materialized", reliable: bool = Fals
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """A value that changes when files of the table at ``path`` are added, removed or rewritten.
+
+    It comes from the file listing alone; no file is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("path"), F.sum(mark)).first())
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     writer = df.write.mode("errorifexists")

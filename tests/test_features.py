@@ -55,12 +55,6 @@ def test_unseen_code_is_an_error(spark):
         model.transform(unseen).select("features").collect()
 
 
-def test_zero_array_stays_zero(spark):
-    df = spark.createDataFrame([([0.0, 0.0],), ([1.0, -3.0],)], "a array<double>")
-    got = [r[0] for r in df.select(features.l1_normalize_array("a")).collect()]
-    assert got == [[0.0, 0.0], [0.25, -0.75]]
-
-
 def test_slot_names_and_width(spark):
     vocab = features.Vocabulary({"UniqueCarrier": ["x", "y"], "Origin": ["NA"], "Dest": ["d"]})
     slots = vocab.slots()
