@@ -113,12 +113,17 @@ def repeated_windows(snippets: list[bytes], count: np.ndarray, lead: np.ndarray,
         holds = (lead[order] >= left) & (lead[order] - left < count[order])
         member, run = order[holds], run[holds]
         name = tx.span_hash(suffixes.hash, anchor[member] - left, anchor[member])
-        _, twin, name, times = np.unique(tx.mix(name) + tx.mix(run.astype(np.uint64)), return_index=True, return_inverse=True, return_counts=True)
+        _, twin, name, times = np.unique(tx.mix(name + tx.mix(run.astype(np.uint64) + np.uint64(1))), return_index=True, return_inverse=True, return_counts=True)
         again = times[name] > 1
-        mate = member[twin[name]]
-        # The first of a kind is confirmed by the others.
+        # Each window is compared with the first of its kind, and the first with the last.
+        at = np.arange(len(member))
+        last = np.zeros(len(twin), np.int64)
+        last[name] = at
+        mate = member[np.where(twin[name] == at, last[name], twin[name])]
         found.append(np.stack([member[again], mate[again], np.full(again.sum(), left)]))
     member, mate, left = np.concatenate(found, axis=1)
+    if not len(member):
+        return member, left
     a, b = anchor[member] - left, anchor[mate] - left
     # One byte comparison per run of neighbouring windows with the same mate covers all of them.
     by = np.lexsort((left, mate, member))

@@ -39,6 +39,7 @@ def repeating_texts() -> dict:
         parts = [" ".join(words(k, r.randint(0, 60))), passage[start : start + size], " ".join(words(k + 500, r.randint(0, 60)))]
         texts[k] = "".join(parts)
     texts |= {100: texts[0], 101: "ab" * 300, 102: "z" * 450, 103: "z" * 199, 104: None, 105: "", 106: "é" * 150, 107: shared[0] + shared[0]}
+    texts |= {108: "onon " * 40 + "end", 109: "abcd " * 41, 110: "efgh " * 40}
     return texts
 
 
@@ -55,6 +56,13 @@ def test_repeated_strings_match_brute_force(make_documents, hot, monkeypatch):
     assert any(0 < removed < len(texts[k]) for k, (_, removed) in wanted.items() if texts[k])
 
 
+def test_edges_without_a_repeat():
+    """Two segments that share an anchor but no whole window, made up."""
+    snippets = [b"x" * 60 + b"anchor" * 8 + b"y" * 100, b"z" * 60 + b"anchor" * 8 + b"w" * 100]
+    member, window = substring_dedup.repeated_windows(snippets, np.array([9, 9]), np.array([60, 60]), 200)
+    assert len(member) == len(window) == 0
+
+
 def test_cleaned_texts_keep_whole_characters(make_documents):
     texts = {1: "é" * 150 + "a", 2: "b" + "é" * 150, 3: None, 4: "short"}
     cleaned = substring_dedup.without_repeats(make_documents(texts))
