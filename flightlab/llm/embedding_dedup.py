@@ -83,9 +83,16 @@ def unit(vectors: list) -> np.ndarray:
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    words: int | None = None, recall: float = 0.9999, sample_rows: int = 10_000, block_rows: int = 2_000,
-) -> DataFrame:
+    embeddings: DataFrame,
+    threshold: float = 0.98,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    label: str = "label",
+    words: int | None = None,
+    recall: float = 0.9999,
+    sample_rows: int = 10_000,
+    block_rows: int = 2_000,
+) -> DataFrame:
     """Links and group of every vector among those of its label.
 
     ``n_links`` counts the other vectors with a cosine of ``threshold`` or more, ``component_id`` is
