@@ -11,8 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlab.functions.dates import flight_date
 from flightlab.functions.integers import parse_int
 
+# Reported causes of an arrival delay and the name of each one's minutes in the summary.
+DELAY_CAUSES = {
+    "CarrierDelay": "carrier_minutes",
+    "WeatherDelay": "weather_minutes",
+    "NASDelay": "nas_minutes",
+    "SecurityDelay": "security_minutes",
+    "LateAircraftDelay": "late_aircraft_minutes",
+}
+
+# Groups whose recent delays describe a flight before it departs.
+HISTORY_GROUPS = {"carrier": ["UniqueCarrier"], "origin": ["Origin"], "route": ["Origin", "Dest"]}
+
 
 def _late(threshold: int = 15):
     return F.col("ArrDelay") >= threshold
@@ -259,3 +272,56 @@ def takeoff_message_latency(feed: DataFrame, late_after_seconds: int = 3600) ->
         F.max("latency").cast("double").alias("max_latency_seconds"),
         (F.sum("copies") - F.count(F.lit(1))).alias("resends"),
     )
+
+
+def delay_cause_summary(raw: DataFrame) -> DataFrame:
+    """Delay minutes by reported cause per carrier and month, over all lines that report every cause.
+
+    ``unbalanced_flights`` counts lines whose causes do not add up to the arrival delay;
+    a line without an arrival delay is one of them.
+    """
+    numbers = ["Year", "Month", "ArrDelay", *DELAY_CAUSES]
+    rows = raw.select("UniqueCarrier", *[parse_int(c).alias(c) for c in numbers]).dropna(subset=list(DELAY_CAUSES))
+    total = sum((F.col(c).cast("long") for c in DELAY_CAUSES), F.lit(0))
+    return rows.groupBy("UniqueCarrier", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        *[F.sum(c).alias(name) for c, name in DELAY_CAUSES.items()],
+        F.count_if(~total.eqNullSafe(F.col("ArrDelay"))).alias("unbalanced_flights"),
+    )
+
+
+def flight_history_features(clean: DataFrame, days: int = 28) -> DataFrame:
+    """Flights and mean arrival delay of each flight's carrier, origin and route on the ``days`` days before it.
+
+    Only earlier days count, so nothing of the flight's own day leaks into a model.
+    Flights are first summed per day, carrier and route.  The moving windows run over
+    daily sums, at most one row per calendar day and group, and the flights are
+    shuffled once, to pick up the three histories of their day.  A flight whose date does
+    not exist keeps its row, with empty histories.
+    """
+    key = ["day", "UniqueCarrier", "Origin", "Dest"]
+    rows = clean.withColumn("day", F.unix_date(flight_date()))
+    daily = (
+        rows.where(F.col("day").isNotNull())
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("ArrDelay").alias("delay"))
+    )
+    known = daily.select(*key)
+    for name, group in HISTORY_GROUPS.items():
+        before = Window.partitionBy(*group).orderBy("day").rangeBetween(-days, -1)
+        history = (
+            daily.groupBy("day", *group)
+            .agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
+            .select("day", *group, F.sum("n").over(before).alias("n"), F.sum("delay").over(before).alias("delay"))
+            .select(
+                "day", *group, F.col("n").alias(f"{name}_flights"), (F.col("delay") / F.col("n")).alias(f"{name}_avg_arr_delay")
+            )
+        )
+        known = known.join(history, ["day", *group])
+    measures = [f"{name}_{m}" for name in HISTORY_GROUPS for m in ("flights", "avg_arr_delay")]
+    return (
+        rows.select("src_file", "src_line", *key)
+        .join(known, key, "left")
+        .select("src_file", "src_line", *measures)
+        .fillna(0, [m for m in measures if m.endswith("_flights")])
+    )

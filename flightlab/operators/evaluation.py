@@ -8,6 +8,8 @@ per-model results are unpivoted only after aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,12 +105,12 @@ def metrics_by_split(predictions: DataFrame) -> DataFrame:
     return metrics_by(predictions, ["split"]).select("Algorithm", "split", "rows", "RMSE", "R2")
 
 
-def model_summary(by_split: DataFrame) -> DataFrame:
+def model_summary(by_split: DataFrame, measures: Sequence[str] = ("RMSE", "R2")) -> DataFrame:
     """The four-row comparison: the lasso measured on training rows, the others on test rows."""
     chosen = (F.col("Algorithm") == "LINEAR REGRESSION") & (F.col("split") == "train") | (
         (F.col("Algorithm") != "LINEAR REGRESSION") & (F.col("split") == "test")
     )
-    return in_summary_order(by_split.where(chosen).select("Algorithm", "RMSE", "R2"))
+    return in_summary_order(by_split.where(chosen).select("Algorithm", *measures))
 
 
 def in_summary_order(summary: DataFrame) -> DataFrame:
@@ -171,6 +173,41 @@ def join_predictions(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
     return a.join(b.drop(*shared), [*keys, "_copy"], "inner").drop("_copy")
 
 
+# Predicted minutes of delay at which a warning could be given.
+WARNING_THRESHOLDS = [0, 5, 10, 15, 20, 30, 45, 60]
+
+
+def late_warning_curve(predictions: DataFrame, thresholds: Sequence[int] = WARNING_THRESHOLDS, late: int = 15) -> DataFrame:
+    """How well each model warns of arrivals ``late`` or more minutes late, per warning threshold.
+
+    Each prediction is first reduced to the number of thresholds it reaches, so the rows are
+    counted in one pass into a few cells per model; the curve then adds up those cells.
+    """
+    reached = sum(((F.col("prediction") >= t).cast("int") for t in thresholds), F.lit(0))
+    cells = (
+        long_predictions(predictions, [LABEL])
+        .groupBy("Algorithm", reached.alias("reached"), (F.col(LABEL) >= late).alias("late"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    curve = cells.select("*", F.posexplode(F.array(*[F.lit(t) for t in sorted(thresholds)])).alias("step", "warn_at"))
+    warned = F.col("reached") > F.col("step")
+
+    def flights(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (
+        curve.groupBy("Algorithm", "warn_at")
+        .agg(
+            flights(warned & F.col("late")).alias("hits"),
+            flights(warned & ~F.col("late")).alias("false_alarms"),
+            flights(~warned & F.col("late")).alias("misses"),
+            flights(~warned & ~F.col("late")).alias("quiet"),
+        )
+        .withColumn("precision", F.try_divide("hits", F.col("hits") + F.col("false_alarms")))
+        .withColumn("recall", F.try_divide("hits", F.col("hits") + F.col("misses")))
+    )
+
+
 RESIDUAL_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 

@@ -98,6 +98,17 @@ def random_forest(seed: int = FOREST_SEED, label: str = LABEL) -> RandomForestRe
     )
 
 
+def tuning_grid() -> list[tuple]:
+    """(estimator, parameter, values to try, ascending) of the four models in report order."""
+    penalties, depths = [0.01, 0.1, 1.0], [3, 5, 7]
+    return [
+        (lasso(), "regParam", penalties),
+        (gaussian_glm(), "regParam", penalties),
+        (decision_tree(), "maxDepth", depths),
+        (random_forest(), "maxDepth", depths),
+    ]
+
+
 def fit(estimator, train: DataFrame):
     _require_rows(train)
     return estimator.fit(train)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from flightlab.functions.dates import flight_date
 from flightlab.plans.storage import materialize
 from flightlab.sources.schema import MODEL_COLUMNS
 
@@ -91,14 +92,6 @@ DELTA_SCHEMA = T.StructType(
 )
 
 
-def flight_date() -> F.Column:
-    """Date from the Year, Month and DayOfMonth integers; null when they name no date."""
-    ts = F.try_make_timestamp_ntz(
-        F.col("Year"), F.col("Month"), F.col("DayOfMonth"), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return ts.cast("date")
-
-
 def merge_daily_batch(clean_rows: DataFrame, target: str, batch_id: str) -> None:
     """Merge one batch of clean flights into the daily table; re-running a batch is a no-op.
 

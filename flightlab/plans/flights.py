@@ -8,18 +8,21 @@ all four model fits and all scoring passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.operators import cleaning, features, models
+from flightlab.operators import cleaning, evaluation, features, models
 from flightlab.plans.storage import materialize, new_output, write_table
 from flightlab.sources.schema import CATEGORICAL_COLUMNS, LABEL, MODEL_COLUMNS
-from flightlab.sources.tables import read_flight_records
+from flightlab.sources.tables import read_csv_extract, read_flight_records
 
 SPLIT_SEED = 42
 
@@ -100,6 +103,86 @@ def fit_delay_models(train: DataFrame, lasso_iter: int = 10, concurrent: bool =
         return DelayModels(**{k: f.result() for k, f in futures.items()})
 
 
+def measure_holdouts(rows: DataFrame, key: str, holdouts: Iterable[tuple[int, Column, Column]]) -> DataFrame:
+    """Fit the four models on the training rows of each holdout and measure all four on its test rows.
+
+    A holdout is (value of ``key``, condition of its training rows, condition of its test rows).
+    """
+    spark = rows.sparkSession
+    out = spark.createDataFrame([], f"{key} int, Algorithm string, train_rows bigint, test_rows bigint, RMSE double, R2 double")
+    for value, is_train, is_test in holdouts:
+        train = rows.where(is_train)
+        measured = evaluation.metrics_by(fit_delay_models(train).score(rows.where(is_test)), [])
+        out = out.unionByName(
+            measured.select(
+                F.lit(value).alias(key), "Algorithm", F.lit(train.count()).alias("train_rows"),
+                F.col("rows").alias("test_rows"), "RMSE", "R2",
+            )
+        )
+    return out
+
+
+def yearly_holdouts(rows: DataFrame) -> DataFrame:
+    """For every year but the first: the models fitted on all earlier years, measured on that year."""
+    years = sorted(r["Year"] for r in rows.select("Year").distinct().collect())
+    year = F.col("Year")
+    return measure_holdouts(rows, "Year", [(y, year < y, year == y) for y in years[1:]])
+
+
+def random_holdouts(rows: DataFrame, runs: int = 5, train_fraction: float = 0.7, seed: int = SPLIT_SEED) -> DataFrame:
+    """The models fitted and measured on ``runs`` independent random splits of the rows.
+
+    The draws are written with the rows, so that every fit and measure of a run sees the same
+    split, also after an executor is lost.
+    """
+    draws = {f"train_{run}": F.rand(seed + run) < train_fraction for run in range(1, runs + 1)}
+    drawn = materialize(rows.select(LABEL, "normFeatures").withColumns(draws), "random_splits", reliable=True)
+    return measure_holdouts(
+        drawn, "run", [(run, F.col(f"train_{run}"), ~F.col(f"train_{run}")) for run in range(1, runs + 1)]
+    )
+
+
+def tune_delay_models(rows: DataFrame, folds: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
+    """Choose each model's penalty or depth by cross-validation and measure the choice on the test rows.
+
+    All settings share the same folds of the training rows.  The best setting has the smallest
+    mean RMSE (ties: the smaller value); it is fitted on all training rows before the test.
+    """
+    fold = features.split_bucket(seed, folds).cast("int")
+    train = materialize(train_of(rows).select(LABEL, "normFeatures", fold.alias("fold")), "folds")
+    test = test_of(rows)
+    results = []
+    for (name, prediction), (estimator, parameter, values) in zip(evaluation.ALGORITHMS, models.tuning_grid()):
+        search = CrossValidator(
+            estimator=estimator,
+            estimatorParamMaps=ParamGridBuilder().addGrid(estimator.getParam(parameter), values).build(),
+            evaluator=RegressionEvaluator(labelCol=LABEL, predictionCol=prediction, metricName="rmse"),
+            numFolds=folds,
+            foldCol="fold",
+            parallelism=len(values),
+        )
+        found = search.fit(train)
+        best = min(range(len(values)), key=lambda i: (found.avgMetrics[i], values[i]))
+        error = evaluation.regression_rmse(found.bestModel.transform(test), LABEL, prediction).first()["rmse"]
+        results += [
+            (name, parameter, float(v), float(found.avgMetrics[i]), i == best, error if i == best else None)
+            for i, v in enumerate(values)
+        ]
+    return rows.sparkSession.createDataFrame(
+        results, "Algorithm string, parameter string, value double, cv_rmse double, best boolean, test_rmse double"
+    )
+
+
+def csv_model_report(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
+    """From comma-separated extract files to the four-model RMSE and R2 table, with the rows measured."""
+    clean = materialize(cleaning.clean_flights(read_csv_extract(spark, paths, line_sep)), "clean_flights")
+    fs = build_features(clean)
+    features.check_width(fs.vocab)
+    rows = split_rows(fs)
+    scored = fit_delay_models(train_of(rows)).score(rows)
+    return evaluation.model_summary(evaluation.metrics_by_split(scored), ["rows", "RMSE", "R2"])
+
+
 def with_array(df: DataFrame, col: str = "normFeatures") -> DataFrame:
     return df.withColumn(col, vector_to_array(F.col(col)))
 

@@ -268,6 +268,16 @@ def cancellation_diversion_rates(spark: SparkSession, data_dir: str) -> DataFram
     return analytics.cancellation_diversion_rates(_raw(spark, data_dir))
 
 
+def delay_cause_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes by reported cause per carrier and month, and lines whose causes do not add up."""
+    return analytics.delay_cause_summary(_raw(spark, data_dir))
+
+
+def flight_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean flight's recent carrier, origin and route delays, from the 28 days before it."""
+    return analytics.flight_history_features(_clean(spark, data_dir))
+
+
 def takeoff_message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct wheels-off messages, late arrivals, worst latency and resends per origin."""
     return analytics.takeoff_message_latency(read_table(spark, data_dir, "takeoff_feed"))
@@ -358,21 +368,17 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ models
 
 
-def _all_clean_rows(spark, data_dir) -> DataFrame:
-    return _memo(spark, data_dir, "all_rows", lambda: materialize(_feature_set(spark, data_dir).rows))
-
-
 def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso fitted on all clean flights, one coefficient per named slot plus the intercept."""
     model = _memo(
-        spark, data_dir, "lasso_all", lambda: models.fit(models.lasso(), _all_clean_rows(spark, data_dir))
+        spark, data_dir, "lasso_all", lambda: models.fit(models.lasso(), _split_rows(spark, data_dir))
     )
     return models.linear_coefficients(spark, model, _feature_set(spark, data_dir).slot_names)
 
 
 def _glm_all(spark, data_dir):
     return _memo(
-        spark, data_dir, "glm_all", lambda: models.fit(models.gaussian_glm(), _all_clean_rows(spark, data_dir))
+        spark, data_dir, "glm_all", lambda: models.fit(models.gaussian_glm(), _split_rows(spark, data_dir))
     )
 
 
@@ -558,6 +564,29 @@ def monthly_error_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.monthly_error_drift(_test_scored(spark, data_dir))
 
 
+def late_warning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, false alarms and misses of each model's late-arrival warnings, per warning threshold."""
+    return evaluation.late_warning_curve(_test_scored(spark, data_dir))
+
+
+def yearly_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's error of models fitted on all earlier years: the drift that a random split hides."""
+    features.check_width(_feature_set(spark, data_dir).vocab)
+    return flights.yearly_holdouts(_split_rows(spark, data_dir))
+
+
+def split_stability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the four models on five independent random 70/30 splits."""
+    features.check_width(_feature_set(spark, data_dir).vocab)
+    return flights.random_holdouts(_split_rows(spark, data_dir))
+
+
+def delay_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error per penalty or tree depth, and the test error of each model's best one."""
+    features.check_width(_feature_set(spark, data_dir).vocab)
+    return flights.tune_delay_models(_split_rows(spark, data_dir))
+
+
 def mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of predicting the training mean for every test flight."""
     return evaluation.mean_baseline(_split_rows(spark, data_dir))

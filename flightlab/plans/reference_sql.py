@@ -367,6 +367,38 @@ SELECT m.train_mean, count(t.y) AS test_rows,
             THEN 1 - sum(power(t.y - m.train_mean, 2)) / (count(t.y) * var_pop(t.y)) END AS "R2"
 FROM m CROSS JOIN t GROUP BY m.train_mean"""
 
+_CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
+DELAY_CAUSE_SUMMARY_SQL = f"""WITH r AS (SELECT "UniqueCarrier",
+       {', '.join(f'{duck_int(_q(c))} AS {_q(c)}' for c in ['Year', 'Month', 'ArrDelay', *_CAUSES])}
+       FROM flight_records)
+SELECT "UniqueCarrier", "Year", "Month", count(*) AS flights, sum("CarrierDelay") AS carrier_minutes,
+       sum("WeatherDelay") AS weather_minutes, sum("NASDelay") AS nas_minutes, sum("SecurityDelay") AS security_minutes,
+       sum("LateAircraftDelay") AS late_aircraft_minutes,
+       count(*) FILTER (WHERE {' + '.join(_q(c) for c in _CAUSES)} IS DISTINCT FROM "ArrDelay") AS unbalanced_flights
+FROM r WHERE {' AND '.join(f'{_q(c)} IS NOT NULL' for c in _CAUSES)}
+GROUP BY ALL"""
+
+
+def _history(name: str, group: list[str]) -> str:
+    """One row per flight date and group with clean flights: flights and mean delay of the 28 days before."""
+    keys = ", ".join(f"a.{_q(c)}" for c in group)
+    same = " AND ".join(f"a.{_q(c)} = b.{_q(c)}" for c in group)
+    return f"""{name} AS (SELECT a.d, {keys}, count(b.d) AS n, avg(b."ArrDelay") AS m
+FROM (SELECT DISTINCT d, {', '.join(_q(c) for c in group)} FROM dated) a
+LEFT JOIN dated b ON {same} AND b.d BETWEEN a.d - 28 AND a.d - 1 GROUP BY ALL)"""
+
+
+FLIGHT_HISTORY_FEATURES_SQL = f"""WITH {_CTES},
+dated AS (SELECT *, TRY_CAST(printf('%04d-%02d-%02d', "Year", "Month", "DayOfMonth") AS DATE) AS d FROM clean),
+{_history("by_carrier", ["UniqueCarrier"])}, {_history("by_origin", ["Origin"])}, {_history("by_route", ["Origin", "Dest"])}
+SELECT f.src_file, f.src_line, coalesce(c.n, 0) AS carrier_flights, c.m AS carrier_avg_arr_delay,
+       coalesce(o.n, 0) AS origin_flights, o.m AS origin_avg_arr_delay,
+       coalesce(r.n, 0) AS route_flights, r.m AS route_avg_arr_delay
+FROM dated f
+LEFT JOIN by_carrier c ON f.d = c.d AND f."UniqueCarrier" = c."UniqueCarrier"
+LEFT JOIN by_origin o ON f.d = o.d AND f."Origin" = o."Origin"
+LEFT JOIN by_route r ON f.d = r.d AND f."Origin" = r."Origin" AND f."Dest" = r."Dest" """
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "raw_flight_ingest": RAW_FLIGHT_INGEST_SQL,
@@ -398,6 +430,8 @@ REFERENCE_SQL = {
     "tail_rotation_delay": TAIL_ROTATION_DELAY_SQL,
     "unknown_category_codes": UNKNOWN_CATEGORY_CODES_SQL,
     "cancellation_diversion_rates": CANCELLATION_DIVERSION_RATES_SQL,
+    "delay_cause_summary": DELAY_CAUSE_SUMMARY_SQL,
+    "flight_history_features": FLIGHT_HISTORY_FEATURES_SQL,
     "takeoff_message_latency": TAKEOFF_MESSAGE_LATENCY_SQL,
     "category_vocabulary": CATEGORY_VOCABULARY_SQL,
     "index_categories": INDEX_CATEGORIES_SQL,

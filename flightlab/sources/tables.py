@@ -28,17 +28,23 @@ def read_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_records")
 
 
-def read_csv_extract(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_csv_extract(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
     """Read delivered comma-separated extract files with the fixed all-text schema.
 
     No header option: a header line is read as data, like any other line.  Empty
-    fields become null, the text ``NA`` stays text, short lines are null-padded.
-    The file name is kept in ``src_file`` for provenance.
+    fields become null (a quoted empty field is an empty text), the text ``NA`` stays
+    text, short lines are null-padded.
+    A quote inside a quoted field is doubled.  The file name is kept in ``src_file`` for
+    provenance.  Name the line separator in ``line_sep`` if quoted fields hold line breaks;
+    such files cannot be split between tasks, so leave it out for extracts without them.
     """
+    reader = spark.read if line_sep is None else spark.read.option("multiLine", True).option("lineSep", line_sep)
     df = (
-        spark.read.schema(raw_text_schema())
+        reader.schema(raw_text_schema())
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("nullValue", "\0")  # so that a quoted empty field does not count as missing
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
     return df.withColumn("src_file", F.element_at(F.split(F.input_file_name(), "/"), -1))

@@ -47,7 +47,7 @@ def test_lasso_coefficients_reach_the_minimum_within_a_tenth_percent(spark, smal
     X, y = design
     names = queries._feature_set(spark, small_dir).slot_names
     beta, b = _coefficients(queries.lasso_coefficients(spark, small_dir), names)
-    converged = models.fit(models.lasso(max_iter=500), queries._all_clean_rows(spark, small_dir))
+    converged = models.fit(models.lasso(max_iter=500), queries._split_rows(spark, small_dir))
     best = _lasso_objective(X, y, converged.coefficients.toArray(), converged.intercept)
     got = _lasso_objective(X, y, beta, b)
     assert got <= best * 1.001
