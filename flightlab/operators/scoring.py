@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from flightlab.sources.schema import CATEGORICAL_COLUMNS, NUMERIC_FEATURES
 
 
-def takeoff_model_columns(feed: DataFrame) -> DataFrame:
-    """Map wheels-off message columns onto the modelling columns of a clean flight."""
+def takeoff_model_columns(feed: DataFrame, *keep: str) -> DataFrame:
+    """Map wheels-off message columns onto the modelling columns of a clean flight; ``keep`` names others to carry."""
     d = F.col("flight_date")
     return feed.select(
         "event_id",
+        *keep,
         F.year(d).alias("Year"),
         F.month(d).alias("Month"),
         F.dayofmonth(d).alias("DayOfMonth"),

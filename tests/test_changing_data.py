@@ -66,7 +66,7 @@ def test_hours_are_those_of_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         messages = spark.sql("SELECT 'a' origin, timestamp '2008-01-01 10:45:00+00:00' event_time, 1 dep_delay")
-        start = takeoff.hourly_partials(messages).select(F.unix_timestamp("window_start") % 3600).first()[0]
+        start = takeoff.hourly_counts(messages).select(F.unix_timestamp("window_start") % 3600).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert start == 0
