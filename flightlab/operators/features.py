@@ -11,6 +11,7 @@ edge, for tables that publish them.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Normalizer, OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -166,16 +167,33 @@ def slot_names(spark: SparkSession, vocab: Vocabulary) -> DataFrame:
     return spark.createDataFrame(vocab.slots(), "slot int, source string, name string")
 
 
-def feature_width_check(spark: SparkSession, vocab: Vocabulary, limit: int = GLM_MAX_FEATURES) -> DataFrame:
+def source_widths(vocabulary: DataFrame, columns=CATEGORICAL_COLUMNS, numeric=NUMERIC_FEATURES) -> dict[str, int]:
+    """Slots that each source column adds, in assembly order, counted in a ``category_vocabulary`` table.
+
+    One number per column reaches the driver, however many codes there are.
+    """
+    codes = dict(vocabulary.groupBy("column").agg(F.count(F.lit(1))).collect())
+    return {c: codes.get(c, 0) for c in columns} | dict.fromkeys(numeric, 1)
+
+
+def slots_of_vocabulary(vocabulary: DataFrame) -> DataFrame:
+    """(slot, source, name) for every feature position, from a ``category_vocabulary`` table of any size."""
+    widths = source_widths(vocabulary)
+    first = dict(zip(widths, accumulate(widths.values(), initial=0)))
+    codes = None
+    for c in CATEGORICAL_COLUMNS:
+        block = vocabulary.where(F.col("column") == c).select(
+            (F.col("idx") + first[c]).alias("slot"), F.col("column").alias("source"), F.concat(F.lit(f"{c}="), "value").alias("name")
+        )
+        codes = block if codes is None else codes.unionByName(block)
+    numbers = [(first[c], c, c) for c in NUMERIC_FEATURES]
+    return codes.unionByName(vocabulary.sparkSession.createDataFrame(numbers, "slot int, source string, name string"))
+
+
+def feature_width_check(spark: SparkSession, widths: dict[str, int], limit: int = GLM_MAX_FEATURES) -> DataFrame:
     """Width each source column adds, its first slot, and whether the total fits the GLM solver."""
-    total = vocab.width()
-    rows, first = [], 0
-    for c, labels in vocab.labels.items():
-        rows.append((c, len(labels), first))
-        first += len(labels)
-    for c in NUMERIC_FEATURES:
-        rows.append((c, 1, first))
-        first += 1
+    total = sum(widths.values())
+    rows = [(c, n, first) for (c, n), first in zip(widths.items(), accumulate(widths.values(), initial=0))]
     data = [(s, w, f, total, total <= limit) for s, w, f in rows]
     schema = T.StructType(
         [

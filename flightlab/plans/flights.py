@@ -192,9 +192,9 @@ def prediction_table(scored: DataFrame, *prediction_cols: str) -> DataFrame:
 
 
 def write_clean_table(spark: SparkSession, data_dir: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the clean flights table and report row counts before and after cleaning.
+    """Write the clean flights table and, as ``<path>_row_counts``, its rows before and after cleaning.
 
-    Returns (table read back, counts).  The table is written by one
+    Returns both tables read back.  The clean table is written by one
     scan-filter-write stage; both counts then come from Parquet footers (the raw
     table's and the written table's), so counting reads no rows.
     """
@@ -204,7 +204,7 @@ def write_clean_table(spark: SparkSession, data_dir: str, path: str | None = Non
     counts = spark.createDataFrame(
         [(raw.count(), table.count())], "allowed_rows bigint, clean_rows bigint"
     )
-    return table, counts
+    return table, write_table(counts, f"{out}_row_counts")
 
 
 def write_feature_table(

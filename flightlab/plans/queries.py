@@ -144,7 +144,7 @@ def drop_incomplete_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean flights table (row counts reported alongside) and return it."""
+    """Write the clean flights table, with a table of row counts beside it, and return it."""
     table, counts = flights.write_clean_table(spark, data_dir)
     c = counts.first()
     log.info("clean flights: %d rows before cleaning, %d after", c["allowed_rows"], c["clean_rows"])
@@ -340,12 +340,13 @@ def normalize_features_l1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and source column of every feature position."""
-    return features.slot_names(spark, _feature_set(spark, data_dir).vocab)
+    return features.slots_of_vocabulary(features.category_vocabulary(_model_input(spark, data_dir)))
 
 
 def feature_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Width each input adds to the feature array and whether it fits the GLM solver."""
-    return features.feature_width_check(spark, _feature_set(spark, data_dir).vocab)
+    vocabulary = features.category_vocabulary(_model_input(spark, data_dir))
+    return features.feature_width_check(spark, features.source_widths(vocabulary))
 
 
 def inspect_features(spark: SparkSession, data_dir: str) -> DataFrame:

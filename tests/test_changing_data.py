@@ -37,8 +37,10 @@ def test_more_codes_than_the_linear_solver_takes(spark, clean):
     row = clean.limit(1).drop("Origin")
     wide = row.crossJoin(spark.range(5000).select(F.concat(F.lit("made-up-"), "id").alias("Origin")))
     found = flights.build_features(wide)
+    vocabulary = features.category_vocabulary(wide)
     assert found.rows.select("normFeatures").where("normFeatures is not null").count() == 5000
-    assert not features.feature_width_check(spark, found.vocab).first()["within_limit"]
+    assert not features.feature_width_check(spark, features.source_widths(vocabulary)).first()["within_limit"]
+    assert features.slots_of_vocabulary(vocabulary).agg(F.count_distinct("slot"), F.max("slot") + 1).first() == (found.vocab.width(),) * 2
 
 
 def test_daily_table_keeps_every_flight_once(spark, clean, tmp_path):

@@ -62,7 +62,8 @@ def test_slot_names_and_width(spark):
     assert slots[0] == (0, "UniqueCarrier", "UniqueCarrier=x")
     assert slots[2] == (2, "Origin", "Origin=NA")
     assert slots[4][2] == "Year"
-    rows = features.feature_width_check(spark, vocab).collect()
+    widths = {c: len(codes) for c, codes in vocab.labels.items()} | dict.fromkeys(features.NUMERIC_FEATURES, 1)
+    rows = features.feature_width_check(spark, widths).collect()
     assert rows[0]["width"] == 2 and rows[3]["first_slot"] == 4 and rows[0]["within_limit"]
     wide = features.Vocabulary({"UniqueCarrier": [str(i) for i in range(5000)], "Origin": ["a"], "Dest": ["b"]})
     with pytest.raises(ValueError, match="UniqueCarrier"):
