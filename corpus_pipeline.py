@@ -7,7 +7,7 @@ return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlab.llm import decontamination, minhash_dedup, packing, substring_dedup, toxicity
@@ -22,9 +22,18 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its word shingles."""
-    kept = minhash_dedup.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group that shares 80 % of its word shingles: the one with the smallest doc_id.
+
+    Rows with the same doc_id and text are one document and leave one row.  A row without a doc_id is
+    a document like any other, but gives way to a near duplicate that has one.
+    """
+    # 16 digits that sort like the number; documents without one come last.
+    number = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    name = F.concat(F.coalesce(number, F.lit("none")), F.lit("-"), F.hex(F.xxhash64("text")))
+    named = docs.withColumn("_name", name)
+    kept = minhash_dedup.near_duplicate_groups(named, key="_name").where("kept").select("_name")
+    copy = F.row_number().over(Window.partitionBy("_name").orderBy("_name"))
+    return named.join(kept, "_name", "left_semi").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -152,3 +152,18 @@ def test_pipeline_stages(spark, medium_dir, tables):
     assert documents.join(toxic, "doc_id").count() < toxic.count() / 2
     sequences = corpus_pipeline.STAGES[-1][1](spark, documents, medium_dir)
     assert sequences.select("doc_id").distinct().count() == documents.count()
+
+
+def test_repeated_and_unnamed_rows_keep_their_text(spark, make_documents):
+    """A file loaded twice, one doc_id on two texts, and rows without doc_id, all made up."""
+    texts = {k: " ".join(words(k + 10, 120)) for k in range(-1, 6)}
+    once = make_documents({k: texts[k] for k in (-1, 0, 1, 2)})
+    unnamed = make_documents({k: texts[k] for k in (2, 3, 4)}).withColumn("doc_id", F.lit(None).cast("long"))
+    reused = make_documents({0: texts[5]})
+    near = make_documents({7: texts[-1] + " more"})
+    documents = once.unionByName(once).unionByName(unnamed).unionByName(unnamed).unionByName(reused).unionByName(near).coalesce(4)
+    kept = corpus_pipeline.without_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    cleaned = corpus_pipeline.without_repeated_passages(spark, kept, "")
+    wanted = [(-1, texts[-1]), (0, texts[0]), (0, texts[5]), (1, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[4])]
+    assert sorted(((r["doc_id"], r["text"]) for r in cleaned.collect()), key=str) == sorted(wanted, key=str)
