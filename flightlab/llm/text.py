@@ -149,8 +149,8 @@ def bucket_of_id(column: str, buckets: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
 
 
-def bounded_sample(df: DataFrame, key: str, label: str, text: str, rows_per_label: int, max_bytes: int = 65_536) -> list[tuple]:
-    """About ``rows_per_label`` (label, text bytes) rows of each label, chosen by a hash of the key.
+def bounded_sample(df: DataFrame, key: str, label: str, text: str, rows_per_label: int, max_bytes: int = 65_536, more: tuple[str, ...] = ()) -> list[tuple]:
+    """About ``rows_per_label`` (label, text bytes, columns ``more``) rows of each label, chosen by a hash of the key.
 
     Only texts of at most ``max_bytes`` are candidates, so what reaches the driver
     has a fixed bound whatever the size of the corpus.
@@ -166,5 +166,5 @@ def bounded_sample(df: DataFrame, key: str, label: str, text: str, rows_per_labe
     place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000))
     # The second filter needs only the key, so it reaches the scan below a join with the labels.
     chosen = df.where(place < share).where(place < max(shares.values()))
-    rows = chosen.select(key, label, F.col(text).cast("binary")).collect()
-    return [(r[1], bytes(r[2])) for r in sorted(rows, key=lambda r: (str(r[1]), r[0]))]
+    rows = chosen.select(key, label, F.col(text).cast("binary"), *more).collect()
+    return [(r[1], bytes(r[2]), *r[3:]) for r in sorted(rows, key=lambda r: (str(r[1]), r[0]))]

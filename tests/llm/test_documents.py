@@ -38,6 +38,21 @@ def test_held_out_accuracy(tables):
     assert accuracy(quality.quality_predictions(documents, labels), labels, "quality") > 0.95
 
 
+def test_toxic_texts_are_found_in_every_language_that_repeats_its_signs(tables):
+    """Held-out German and Spanish texts, whose toxic words share everyday stems."""
+    documents, labels = tables["documents"], tables["labels"]
+    scored = toxicity.toxicity_predictions(documents, labels, held_out_fold=3).where("held_out")
+    rows = scored.join(labels, "doc_id").join(documents.select("doc_id", "lang"), "doc_id").where("lang in ('de', 'es') and toxic is not null")
+    counts = {(r["lang"], r["toxic"]): (r["found"], r["count"]) for r in rows.groupBy("lang", "toxic").agg(F.sum("predicted").alias("found"), F.count("*").alias("count")).collect()}
+    assert all(counts[lang, 1][0] == counts[lang, 1][1] > 0 and counts[lang, 0][0] == 0 for lang in ("de", "es"))
+
+
+def test_copied_lines_do_not_make_a_stem_recur():
+    line, first = b"on abcdef one two three four. ", 1 + len(toxicity.LEADING)
+    assert not toxicity.token_features(line * 3, 1 << 20)[:, first:].any()
+    assert toxicity.token_features(line + b"abcdxy", 1 << 20)[:, first].nonzero()[0].tolist() == [1, 6]
+
+
 def test_code_lengths_follow_the_escape_rule():
     trees = language.fit([("a", b"abab"), ("b", b"bbbb")])
     # After three blanks and "aba", context "aba" was seen once with b: one of (1 + 1) chances.
