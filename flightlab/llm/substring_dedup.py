@@ -212,6 +212,11 @@ def find_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", t
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key)
 
 
+def with_row_name(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """Add ``_row``, which tells texts apart that share a key or have none, and is never null itself."""
+    return documents.withColumn("_row", F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")))
+
+
 def covered(size: int, spans: list[dict] | None) -> np.ndarray:
     """Which of ``size`` bytes lie in a span."""
     depth = np.zeros(size + 1, np.int64)
@@ -236,7 +241,8 @@ def removal_report(documents: DataFrame, length: int = 200) -> DataFrame:
         return out
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select("doc_id", "text").join(find_repeats(documents, length), "doc_id", "left")
+    named = with_row_name(documents.select("doc_id", "text"), "doc_id", "text")
+    rows = named.join(find_repeats(named, length, "_row"), "_row", "left")
     return tx.map_batches(rows, report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -261,5 +267,6 @@ def without_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id"
             changed = batch.set_column(at, batch.schema.field(at), pa.array(texts, pa.binary()).cast(batch.schema.field(at).type))
             yield changed.select([f.name for f in schema])
 
-    spans = find_repeats(documents, length, key, text).withColumnRenamed("spans", column)
-    return documents.join(spans, key, "left").select(*schema.names, column).mapInArrow(clean, schema)
+    named = with_row_name(documents, key, text)
+    spans = find_repeats(named, length, "_row", text).withColumnRenamed("spans", column)
+    return named.join(spans, "_row", "left").select(*schema.names, column).mapInArrow(clean, schema)

@@ -70,6 +70,17 @@ def test_cleaned_texts_keep_whole_characters(make_documents):
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {1: "a", 2: "b", 3: None, 4: "short"}
 
 
+def test_repeats_are_cut_from_their_own_text(spark, make_documents):
+    """Texts without doc_id and two texts under one doc_id, all made up."""
+    shared, other = " ".join(words(1, 80)), " ".join(words(2, 120))
+    rows = [(None, "A" + shared), (None, other), (7, "B" + shared), (7, other[::-1]), (8, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    wanted = [(None, "A"), (None, other), (7, "B"), (7, other[::-1]), (8, None)]
+    assert sorted(map(tuple, substring_dedup.without_repeats(documents).collect()), key=str) == sorted(wanted, key=str)
+    report = substring_dedup.removal_report(documents).collect()
+    assert sorted((str(r["doc_id"]), r["n_removed"]) for r in report) == sorted([("None", len(shared)), ("None", 0), ("7", len(shared)), ("7", 0), ("8", 0)])
+
+
 def shingles(text: str | None) -> set:
     w = (text or "").lower().split()
     return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
