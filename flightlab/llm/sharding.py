@@ -15,6 +15,28 @@ from pyspark.sql import functions as F
 
 from flightlab.plans.storage import materialize
 
+NUMPY_ROWS = 1_000_000_000  # numpy draws only from fewer rows than this
+
+
+def hypergeometric(random: np.random.Generator, wanted: int, others: int, drawn: int) -> int:
+    """How many of ``drawn`` rows are among the ``wanted`` ones, for any number of rows.
+
+    Inverts the distribution.  Its terms follow from the likeliest one by exact ratios; those left
+    out on both sides are too small to change a sum of doubles.
+    """
+    total = wanted + others
+    least, most = max(0, drawn - others), min(wanted, drawn)
+    if least == most:
+        return least
+    middle = min(max((drawn + 1) * (wanted + 1) // (total + 2), least), most)
+    reach = 50 + int(12 * (drawn * (wanted / total) * (others / total)) ** 0.5)
+    first, last = max(least, middle - reach), min(most, middle + reach)
+    k = np.arange(first, last, dtype=np.float64)
+    steps = np.log(wanted - k) + np.log(drawn - k) - np.log(k + 1) - np.log(others - drawn + k + 1)
+    log = np.concatenate(([0.0], np.cumsum(steps)))
+    sums = np.cumsum(np.exp(log - log.max()))
+    return first + int(np.searchsorted(sums, random.random() * sums[-1], side="right"))
+
 
 def communication_matrix(partition_rows: list[int], shard_rows: list[int], seed: int) -> list[list[int]]:
     """Rows that each partition sends to each shard, as a uniform shuffle would."""
@@ -22,7 +44,13 @@ def communication_matrix(partition_rows: list[int], shard_rows: list[int], seed:
     free = np.array(shard_rows, np.int64)
     matrix = []
     for rows in partition_rows:
-        drawn = random.multivariate_hypergeometric(free, rows, method="marginals")
+        if free.sum() < NUMPY_ROWS:
+            drawn = random.multivariate_hypergeometric(free, rows, method="marginals")
+        else:
+            drawn, left = np.zeros_like(free), rows
+            for shard, room in enumerate(free):
+                drawn[shard] = hypergeometric(random, int(room), int(free[shard + 1 :].sum()), left)
+                left -= int(drawn[shard])
         free -= drawn
         matrix.append([int(n) for n in drawn])
     return matrix

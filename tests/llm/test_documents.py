@@ -114,6 +114,20 @@ def test_shards_are_exact_and_repeatable(spark):
     assert max(Counter(shard for k, shard, _ in found[0] if k < 800).values()) < 160
 
 
+def test_billions_of_rows_are_dealt():
+    partitions, shards = [700_000_000, 5, 0, 1_300_000_000], [500_000_002, 500_000_001, 500_000_001, 500_000_001]
+    matrix = np.array(sharding.communication_matrix(partitions, shards, 3))
+    assert matrix.sum(axis=1).tolist() == partitions and matrix.sum(axis=0).tolist() == shards and matrix.min() >= 0
+
+
+def test_draws_follow_the_hypergeometric_distribution():
+    random_ = np.random.default_rng(5)
+    for wanted, others, drawn in ((5, 7, 6), (3, 2, 4), (40, 900, 100)):
+        found = np.bincount([sharding.hypergeometric(random_, wanted, others, drawn) for _ in range(20_000)], minlength=drawn + 1) / 20_000
+        truth = [math.comb(wanted, k) * math.comb(others, drawn - k) / math.comb(wanted + others, drawn) for k in range(drawn + 1)]
+        assert np.abs(found - truth).max() < 0.02
+
+
 def test_packed_ids_are_those_of_the_tokenizer(make_documents, odd_texts):
     texts = odd_texts | {20 + k: " ".join(words(k, 40 * k)) for k in range(60)} | {90: "a <|endoftext|>b\n\n  c it's"}
     path = VOCABULARY / "byte_bpe_50k.json"
