@@ -10,8 +10,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlab.llm import (
+    byte_pairs,
     decontamination,
     embedding_dedup,
     language,
@@ -82,3 +84,14 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in training sequences of 1024 tokens."""
     return packing.packed_pieces(table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json").read_text())
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE token count of every document, with digests of its ids and of the text they decode to."""
+    ranks = byte_pairs.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken").read_bytes())
+    encoded = byte_pairs.with_ids(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    decoded = byte_pairs.with_bytes(encoded.drop("text"), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
