@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightlab.llm import text as tx
+from flightlab.llm.byte_pairs import SPLIT_PATTERN, Encoder
 from flightlab.plans.storage import materialize
 
 ID_BYTES = 4  # token ids are little-endian unsigned 32-bit numbers
@@ -28,10 +30,6 @@ TASK_SEQUENCES = 1 << 33  # sequence numbers each task may give out
 PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, open boolean"
 
 
-#: How a byte-level BPE vocabulary cuts a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 def byte_characters() -> dict[str, int]:
     """The byte behind each character of a byte-level vocabulary file: printable ones stand for themselves."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -43,15 +41,27 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as bytes.
 
     ``tokenizer_json`` is the content of a ``tokenizers`` file of a byte-level BPE vocabulary whose
-    merges are in the order of their ids; ``tiktoken`` gives the same ids several times faster.
+    merges are in the order of their ids; ``tiktoken`` gives the same ids several times faster.  It refuses
+    texts with very long runs of white space, which are encoded here.
     """
+    import regex
     import tiktoken
 
     parts, byte = json.loads(tokenizer_json), byte_characters()
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     ranks = {bytes(byte[c] for c in piece): i for piece, i in parts["model"]["vocab"].items() if piece not in special}
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+    own = cache(lambda: Encoder(ranks))
+
+    def encode(text: str) -> bytes:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            parts = marks.split(text) if marks else [text]
+            return b"".join(special[p].to_bytes(ID_BYTES, "little") if p in special else own().encode([p])[0].astype("<u4").tobytes() for p in parts)
+
+    return encode
 
 
 class OpenSequences:

@@ -7,7 +7,6 @@ import pytest
 import tiktoken
 
 from flightlab.llm import byte_pairs
-from flightlab.llm.packing import SPLIT_PATTERN
 from flightlab.llm.queries import vocabulary_file
 
 #: A made-up vocabulary in which longer tokens may have smaller ranks than their parts.
@@ -22,7 +21,7 @@ def ranks():
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def one_merge_at_a_time(piece: bytes, ranks: dict[bytes, int]) -> list[int]:

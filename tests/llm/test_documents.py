@@ -129,7 +129,7 @@ def test_draws_follow_the_hypergeometric_distribution():
 
 
 def test_packed_ids_are_those_of_the_tokenizer(make_documents, odd_texts):
-    texts = odd_texts | {20 + k: " ".join(words(k, 40 * k)) for k in range(60)} | {90: "a <|endoftext|>b\n\n  c it's"}
+    texts = odd_texts | {20 + k: " ".join(words(k, 40 * k)) for k in range(60)} | {90: "a <|endoftext|>b\n\n  c it's", 91: "long gap <|endoftext|>" + " " * 1_200_000 + "it's over"}
     path = VOCABULARY / "byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(str(path))
     pieces = packing.pack(make_documents(texts).repartition(5), path.read_text(), open_limit=4).collect()
@@ -193,6 +193,9 @@ def test_repeated_and_unnamed_rows_keep_their_text(spark, make_documents):
     documents = once.unionByName(once).unionByName(unnamed).unionByName(unnamed).unionByName(reused).unionByName(near).coalesce(4)
     kept = corpus_pipeline.without_near_duplicates(spark, documents, "")
     assert kept.columns == documents.columns
+    clashing = documents.selectExpr("*", "'a' _copy", "'b' _row", "'c' _name", "'d' _Repeated_Spans")
+    for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.without_repeated_passages):
+        assert set(stage(spark, clashing, "").select("_copy", "_row", "_name", "_Repeated_Spans").collect()) == {("a", "b", "c", "d")}
     cleaned = corpus_pipeline.without_repeated_passages(spark, kept, "")
     wanted = [(-1, texts[-1]), (0, texts[0]), (0, texts[5]), (1, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[4])]
     assert sorted(((r["doc_id"], r["text"]) for r in cleaned.collect()), key=str) == sorted(wanted, key=str)
