@@ -6,7 +6,7 @@ So only suffixes that start at anchors need sorting, about one in 80.  Neighbour
 windows with one anchor form a segment:
 
 1. Segments whose anchor occurs nowhere else are done.
-2. Equal segments, the inside of every long repeat, are found by 128 bits of hash.
+2. Equal segments, the inside of every long repeat, are found by a cryptographic digest of their bytes.
 3. What is left are the edges of repeats.  Their suffixes are sorted by a merge sort that
    compares two suffixes through prefix hashes: binary search finds the common extension.
    Neighbours in that order show how far each window's right part is shared, and a hash of
@@ -30,10 +30,10 @@ GRAM = 40
 
 
 def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first window, windows, bytes before the anchor, anchor and segment hash."""
+    """Runs of windows with one anchor: first window, windows, bytes before the anchor, and anchor."""
     windows = len(data) - length + 1
     if windows <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     h = tx.prefix_hash(data)
     grams = tx.mix(tx.window_hash(h, GRAM))
     # Smallest hash first, then the leftmost place.
@@ -47,8 +47,12 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.diff(place, prepend=-1))
     count = np.diff(np.append(first, windows))
     place = place[first]
-    whole = tx.mix(tx.span_hash(h, first, first + count - 1 + length))
-    return first, count, place - first, grams[place].view(np.int64), whole.view(np.int64)
+    return first, count, place - first, grams[place].view(np.int64)
+
+
+def digests(data: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    """A 128-bit digest of each piece of ``data``; different pieces do not share one, even if made to deceive."""
+    return [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist())]
 
 
 class Suffixes:
@@ -142,18 +146,20 @@ def find_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", t
     """(key, spans): byte spans [start, end) covered by a string of ``length`` bytes that starts elsewhere too.
 
     Spans of one document may overlap.  An anchor with more than ``hot_snippets`` different
-    surroundings is not sorted in one task: its windows are counted by hash across the cluster.
+    surroundings is not sorted in one task: its windows are counted by digest across the cluster.
     """
     kind = documents.schema[key].dataType.simpleString()
     documents = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def cut(batch):
-        found = [segments(tx.as_array(t), length) for t in tx.byte_column(batch, "text")]
-        columns = [np.concatenate(c) if found else np.zeros(0, np.int64) for c in zip(*found)] or [[]] * 5
+        texts = tx.byte_column(batch, "text")
+        found = [segments(tx.as_array(t), length) for t in texts]
+        columns = [np.concatenate(c) for c in zip(*found)] or [[]] * 4
         owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-        return {"key": batch.column("key").take(pa.array(owner))} | dict(zip(("start", "count", "lead", "anchor", "whole"), columns))
+        whole = [d for t, (first, count, *_) in zip(texts, found) for d in digests(t or b"", first, first + count - 1 + length)]
+        return {"key": batch.column("key").take(pa.array(owner)), "whole": whole} | dict(zip(("start", "count", "lead", "anchor"), columns))
 
-    cuts = tx.map_batches(documents, cut, f"key {kind}, start int, count int, lead int, anchor long, whole long")
+    cuts = tx.map_batches(documents, cut, f"key {kind}, start int, count int, lead int, anchor long, whole binary")
     known = materialize(cuts.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_anchors", reliable=True)
     cuts = materialize(cuts.join(known, "anchor"), "anchored_segments", reliable=True)
 
@@ -199,10 +205,11 @@ def find_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", t
     sorted_spans = cool.groupBy(task.alias("task")).applyInArrow(sort_suffixes, f"key {kind}, start int, end int")
 
     def windows(batch):
-        hashes = [tx.window_hash(tx.prefix_hash(tx.as_array(s)), length).view(np.int64) for s in batch.column("snippet").to_pylist()]
-        return {c: batch.column(c) for c in ("anchor", "copies", "key", "start")} | {"windows": hashes}
+        starts = [np.arange(len(s) - length + 1) for s in batch.column("snippet").to_pylist()]
+        found = [digests(s, at, at + length) for s, at in zip(batch.column("snippet").to_pylist(), starts)]
+        return {c: batch.column(c) for c in ("anchor", "copies", "key", "start")} | {"windows": found}
 
-    hashed = tx.map_batches(hot, windows, f"anchor long, copies long, key {kind}, start int, windows array<long>")
+    hashed = tx.map_batches(hot, windows, f"anchor long, copies long, key {kind}, start int, windows array<binary>")
     hashed = hashed.select("anchor", "copies", "key", "start", F.posexplode("windows").alias("at", "window"))
     again = materialize(hashed.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window"), "hot_windows", reliable=True)
     first = F.col("start") + F.col("at")
@@ -212,9 +219,9 @@ def find_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", t
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key)
 
 
-def with_row_name(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Add ``_row``, which tells texts apart that share a key or have none, and is never null itself."""
-    return documents.withColumn("_row", F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")))
+def with_row_name(documents: DataFrame, key: str, text: str, row: str) -> DataFrame:
+    """Add ``row``, which tells texts apart that share a key or have none, and is never null itself."""
+    return documents.withColumn(row, F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")))
 
 
 def covered(size: int, spans: list[dict] | None) -> np.ndarray:
@@ -241,7 +248,7 @@ def removal_report(documents: DataFrame, length: int = 200) -> DataFrame:
         return out
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    named = with_row_name(documents.select("doc_id", "text"), "doc_id", "text")
+    named = with_row_name(documents.select("doc_id", "text"), "doc_id", "text", "_row")
     rows = named.join(find_repeats(named, length, "_row"), "_row", "left")
     return tx.map_batches(rows, report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
@@ -249,7 +256,7 @@ def removal_report(documents: DataFrame, length: int = 200) -> DataFrame:
 def without_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated strings cut out of their texts; only whole characters are removed."""
     schema = documents.schema
-    column = "_repeated_spans"
+    row, column = tx.free_name(documents, "_row"), tx.free_name(documents, "_repeated_spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,6 +274,6 @@ def without_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id"
             changed = batch.set_column(at, batch.schema.field(at), pa.array(texts, pa.binary()).cast(batch.schema.field(at).type))
             yield changed.select([f.name for f in schema])
 
-    named = with_row_name(documents, key, text)
-    spans = find_repeats(named, length, "_row", text).withColumnRenamed("spans", column)
-    return named.join(spans, "_row", "left").select(*schema.names, column).mapInArrow(clean, schema)
+    named = with_row_name(documents, key, text, row)
+    spans = find_repeats(named, length, row, text).withColumnRenamed("spans", column)
+    return named.join(spans, row, "left").select(*schema.names, column).mapInArrow(clean, schema)

@@ -134,6 +134,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
     return df.mapInArrow(run, fields)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def filter_texts(df: DataFrame, column: str, keep: Callable[[list[bytes | None]], list[bool]]) -> DataFrame:
     """The rows whose text ``keep`` wants, decided for a batch of texts at a time."""
 
