@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from flightlab.llm import text as tx
 from flightlab.llm.components import connected_components
-from flightlab.llm.minhash_dedup import first_of_group
 from flightlab.plans.storage import materialize
 
 
@@ -48,19 +47,22 @@ def least_distances(half: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray,
 def visit_limit(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], threshold: float, recall: float, trials: int = 20_000) -> float:
     """Distance within which vectors at the threshold have their cells, but for a share of 1 - ``recall``.
 
-    Each trial turns a sampled vector in a random direction until its cosine with the old one is
-    ``threshold``; pairs that are closer lie in nearer cells.
+    Each trial turns a sampled vector until its cosine with the old one is ``threshold``; pairs that are closer
+    lie in nearer cells.  It turns in a random direction, and towards another sampled vector: where vectors vary
+    in few directions, neighbours differ in just these, and that crosses more cells.  The wider limit counts.
     """
     random = np.random.default_rng(11)
     old = sample[random.integers(0, len(sample), trials)]
-    turn = random.normal(size=old.shape)
-    turn -= (turn * old).sum(axis=1, keepdims=True) * old
-    new = threshold * old + np.sqrt(1 - threshold**2) * turn / np.maximum(np.sqrt((turn**2).sum(axis=1, keepdims=True)), 1e-12)
-    middle, row = len(books[0][0]), np.arange(trials)
-    total = np.zeros(trials)
-    for part, book in zip((slice(None, middle), slice(middle, None)), books):
-        total += least_distances(old[:, part], book)[1][row, least_distances(new[:, part], book)[0]]
-    return min(float(np.quantile(total, recall)) * 1.05, 2 - 2 * threshold) + 1e-9
+    other = sample[random.integers(0, len(sample), trials)]
+    middle, row, limit = len(books[0][0]), np.arange(trials), 0.0
+    for turn in (random.normal(size=old.shape), other):
+        turn = turn - (turn * old).sum(axis=1, keepdims=True) * old
+        new = threshold * old + np.sqrt(1 - threshold**2) * turn / np.maximum(np.sqrt((turn**2).sum(axis=1, keepdims=True)), 1e-12)
+        total = np.zeros(trials)
+        for part, book in zip((slice(None, middle), slice(middle, None)), books):
+            total += least_distances(old[:, part], book)[1][row, least_distances(new[:, part], book)[0]]
+        limit = max(limit, float(np.quantile(total, recall)))
+    return min(limit * 1.05, 2 - 2 * threshold) + 1e-9
 
 
 def cells_within(first: np.ndarray, second: np.ndarray, limit: float) -> list[int]:
@@ -77,6 +79,19 @@ def cells_within(first: np.ndarray, second: np.ndarray, limit: float) -> list[in
     return out
 
 
+def first_of_group(linked: np.ndarray) -> np.ndarray:
+    """Smallest member of each node's component in a symmetric matrix of links."""
+    group = np.full(len(linked), -1)
+    for node in range(len(linked)):
+        if group[node] < 0:
+            reached = edge = np.arange(len(linked)) == node
+            while edge.any():
+                edge = linked[edge].any(axis=0) & ~reached
+                reached = reached | edge
+            group[reached] = node
+    return group
+
+
 def unit(vectors: list) -> np.ndarray:
     v = np.array(vectors, np.float64)
     return v / np.sqrt((v**2).sum(axis=1, keepdims=True))

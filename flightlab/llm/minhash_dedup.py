@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.llm import text as tx
@@ -62,39 +62,40 @@ def signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def linked_sets(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one of its group, groups being joined by links of ``percent`` or more.
 
-    Intersection sizes of all pairs are a matrix product over the shingles that several sets share,
-    taken ``columns`` shingles at a time.
+    One set at a time is compared with all others through an index of shingles.  Sets that it is linked with
+    are passed over at first.  Of these, the largest group needs no comparisons of its own: every link that
+    leads out of it is found from the other side.  So a family of near copies takes one comparison a text.
     """
     size = np.array([len(s) for s in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), size)
-    _, number, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = holders[number] > 1
-    owner, number = owner[shared], number[shared]
-    order = np.argsort(number, kind="stable")
-    owner, number = owner[order], np.unique(number[order], return_inverse=True)[1]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(number[-1]) + 1 if len(number) else 0, columns):
-        part = slice(*np.searchsorted(number, [first, first + columns]))
-        held = np.zeros((len(sets), columns), np.float32)
-        held[owner[part], number[part] - first] = 1
-        common += held @ held.T
-    linked = 100 * common.astype(np.int64) >= percent * (size[:, None] + size[None, :] - common.astype(np.int64))
-    return first_of_group(linked)
-
-
-def first_of_group(linked: np.ndarray) -> np.ndarray:
-    """Smallest member of each node's component in a symmetric matrix of links."""
-    group = np.full(len(linked), -1)
-    for node in range(len(linked)):
-        if group[node] < 0:
-            reached = edge = np.arange(len(linked)) == node
-            while edge.any():
-                edge = linked[edge].any(axis=0) & ~reached
-                reached = reached | edge
-            group[reached] = node
+    _, number = np.unique(np.concatenate(sets), return_inverse=True)
+    holder = np.repeat(np.arange(len(sets)), size)[np.argsort(number, kind="stable")]
+    holders = np.bincount(number)
+    place, first = np.cumsum(holders) - holders, np.cumsum(size) - size
+    group = np.arange(len(sets))
+
+    def compare(i: int) -> np.ndarray:
+        own = number[first[i] : first[i] + size[i]]
+        ends = np.cumsum(holders[own])
+        at = np.arange(ends[-1]) + np.repeat(place[own] - ends + holders[own], holders[own])
+        common = np.bincount(holder[at], minlength=len(sets))
+        linked = 100 * common >= percent * (size + size[i] - common)
+        joined = np.unique(group[linked])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+        return linked
+
+    passed, compared = np.zeros(len(sets), bool), np.zeros(len(sets), bool)
+    for i in range(len(sets)):
+        if not passed[i]:
+            passed |= compare(i)
+            compared[i] = True
+    largest = np.bincount(group).argmax()
+    for i in np.flatnonzero(~compared):
+        if group[i] != group[largest]:
+            compare(i)
     return group
 
 
@@ -105,8 +106,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest key in a document's group.  A text without words is linked with
     nothing.  Equal shingle sets are reduced to one first.  A family of candidates with more than
-    ``block_shingles`` shingles is dealt into blocks, and each pair of blocks is compared in a task
-    of its own.
+    ``block_shingles`` shingles is dealt into blocks, each of which also gets the family's first text.  Texts that
+    are not grouped with it there are then compared with all blocks, a block of them at a time.
     """
     signed = materialize(signatures(documents, key, text), "minhash_signatures", reliable=True)
     digest = ["digest_a", "digest_b", "n_shingles"]
@@ -127,19 +128,14 @@ def near_duplicate_groups(
         for batch in batches:
             found = [tx.shingle_set(t).tobytes() for t in tx.byte_column(batch, "text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("component"), batch.column("blocks"), pa.array(found, pa.binary())],
-                names=["node", "component", "blocks", "shingles"],
+                [batch.column("node"), batch.column("component"), batch.column("places"), pa.array(found, pa.binary())],
+                names=["node", "component", "places", "shingles"],
             )
 
-    texts = documents.select(F.col(key).alias("node"), F.col(text).alias("text")).join(members, "node")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.expr("filter(sequence(0, blocks - 1), b -> blocks = 1 or b != own)"))
-    dealt = (
-        texts.mapInArrow(with_sets, f"node {kind}, component {kind}, blocks int, shingles binary")
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .select("component", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "node", "shingles")
-    )
+    texts = documents.select(F.col(key).alias("node"), F.col(text).alias("text"))
+
+    def block_of(node: str, blocks: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.col(blocks)).cast("int")
 
     def confirm(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
@@ -149,8 +145,30 @@ def near_duplicate_groups(
         node = table.column("node").combine_chunks()
         return pa.table({"a": node.take(pa.array(linked)), "b": node.take(pa.array(group[linked]))})
 
-    links = dealt.groupBy("component", "p", "q").applyInArrow(confirm, f"a {kind}, b {kind}")
+    def compare(dealt: DataFrame) -> DataFrame:
+        """Links among the members dealt to one place (component, p, q)."""
+        found = texts.join(dealt, "node").mapInArrow(with_sets, f"node {kind}, component {kind}, places array<struct<p: int, q: int>>, shingles binary")
+        placed = found.select("component", F.explode("places").alias("place"), "node", "shingles").select("component", "place.*", "node", "shingles")
+        return placed.groupBy("component", "p", "q").applyInArrow(confirm, f"a {kind}, b {kind}")
+
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.col("node") == F.col("component"), every).otherwise(F.array(block_of("node", "blocks")))
+    places = F.transform(blocks, lambda p: F.struct(p.alias("p"), F.lit(-1).alias("q")))
+    links = materialize(compare(members.select("node", "component", places.alias("places"))), "minhash_links", reliable=True)
     groups = connected_components(links)
+
+    split = members.where("blocks > 1")
+    grouped = groups.select("node", F.col("component").alias("group"))
+    rest = split.join(grouped, "node", "left").where("group IS NULL OR group != component").select("node", "component")
+    rest = materialize(rest.join(sets.select(F.col("first").alias("node"), "n_shingles"), "node"), "minhash_rest", reliable=True)
+    if not rest.isEmpty():
+        parts = rest.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("parts"))
+        dealt = split.join(parts, "component").join(rest.select("node", F.lit(True).alias("is_rest")), "node", "left")
+        dealt = dealt.withColumns({"own": block_of("node", "blocks"), "part": block_of("node", "parts")})
+        here = F.expr("transform(sequence(0, parts - 1), x -> struct(own AS p, x AS q))")
+        there = F.expr("transform(sequence(0, blocks - 1), x -> struct(x AS p, part AS q))")
+        places = F.when(F.col("is_rest"), F.array_union(here, there)).otherwise(here)
+        groups = connected_components(links.unionByName(compare(dealt.select("node", "component", places.alias("places")))))
     merged = materialize(
         sets.join(groups, F.col("first") == F.col("node"), "left").select(*digest, F.coalesce("component", "first").alias("component_id")),
         "minhash_groups",

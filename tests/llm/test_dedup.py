@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from flightlab.llm import embedding_dedup, minhash_dedup, substring_dedup
+from flightlab.llm import text as tx
 from flightlab.llm.components import connected_components
 from made_up import words
 
@@ -56,6 +57,17 @@ def test_repeated_strings_match_brute_force(make_documents, hot, monkeypatch):
     assert any(0 < removed < len(texts[k]) for k, (_, removed) in wanted.items() if texts[k])
 
 
+def test_strings_with_equal_polynomial_hashes_are_not_repeats(make_documents):
+    """Two made-up texts that differ by a multiple of the hash's modulus."""
+    difference = [-4, -11, -6, -11, 9, 0, 4, 16, 12, 5, -4, 6, 4, 0]
+    one = " ".join(words(9, 90))[:186].encode() + b"M" * 14
+    two = one[:186] + bytes(77 + d for d in difference)
+    assert tx.prefix_hash(tx.as_array(one))[-1] == tx.prefix_hash(tx.as_array(two))[-1] and len(one) == 200
+    for hot in (200_000, 0):
+        texts = make_documents({1: one.decode(), 2: two.decode()})
+        assert substring_dedup.find_repeats(texts, hot_snippets=hot).count() == 0
+
+
 def test_edges_without_a_repeat():
     """Two segments that share an anchor but no whole window, made up."""
     snippets = [b"x" * 60 + b"anchor" * 8 + b"y" * 100, b"z" * 60 + b"anchor" * 8 + b"w" * 100]
@@ -113,6 +125,44 @@ def test_near_duplicates_match_brute_force(make_documents, block):
     assert all(x["n_shingles"] == len(sets[k]) and x["kept"] == (wanted[k] == k) for k, x in found.items())
 
 
+@pytest.mark.parametrize("block", [600_000, 20_000])
+def test_large_family_of_short_texts(make_documents, block):
+    """Thousands of near copies, some linked only with another copy, all made up."""
+    base = words(1, 30)
+    texts = {k: " ".join([*base, f"end{k}"]) for k in range(3_000)}
+    texts |= {5_000 + k: " ".join([*base[k:], f"end{k}"]) for k in range(1, 8)}
+    sets = {k: shingles(t) for k, t in texts.items()}
+    group = {k: 0 if k < 5_000 else k for k in texts}
+    odd = [k for k in texts if k >= 5_000]
+    for _ in odd:
+        for a in odd:
+            for b in texts:
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = minhash_dedup.near_duplicate_groups(make_documents(texts).repartition(4), 85, block_shingles=block).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+
+
+@pytest.mark.parametrize("dimensions", [3, 4, 8])
+def test_cells_hold_the_neighbours_of_structured_vectors(dimensions):
+    """Vectors that vary in few directions, with 70 codewords for each half."""
+    random_ = np.random.default_rng(dimensions)
+    spread = random_.normal(size=(dimensions, 64))
+    old = random_.normal(size=(12_000, dimensions))
+    v = np.concatenate([old, old[:3_000] + 0.15 * random_.normal(size=(3_000, dimensions))]) @ spread
+    v /= np.sqrt((v**2).sum(axis=1, keepdims=True))
+    sample = v[random_.permutation(len(v))[:10_000]]
+    books = embedding_dedup.codebook(sample[:, :32], 70), embedding_dedup.codebook(sample[:, 32:], 70)
+    limit = embedding_dedup.visit_limit(sample, books, 0.98, 0.9999)
+    (a, near_a), (b, near_b) = (embedding_dedup.least_distances(half, book) for half, book in zip((v[:, :32], v[:, 32:]), books))
+    met = links = 0
+    for i in range(0, len(v), 10):
+        near = np.flatnonzero(v @ v[i] >= 0.98)
+        met += np.isin((a * len(books[1]) + b)[near], embedding_dedup.cells_within(near_a[i], near_b[i], limit)).sum()
+        links += len(near)
+    assert links > 1_600 and met >= 0.999 * links
+
+
 @pytest.mark.parametrize("block", [2_000, 7])
 def test_vector_links_match_brute_force(spark, block):
     random_ = np.random.default_rng(4)
