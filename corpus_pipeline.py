@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlab.llm import decontamination, minhash_dedup, packing, substring_dedup, toxicity
 from flightlab.llm.queries import table, vocabulary_file
+from flightlab.llm.text import free_name
 from flightlab.plans.storage import materialize
 
 
@@ -29,11 +30,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     # 16 digits that sort like the number; documents without one come last.
     number = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
-    name = F.concat(F.coalesce(number, F.lit("none")), F.lit("-"), F.hex(F.xxhash64("text")))
-    named = docs.withColumn("_name", name)
-    kept = minhash_dedup.near_duplicate_groups(named, key="_name").where("kept").select("_name")
-    copy = F.row_number().over(Window.partitionBy("_name").orderBy("_name"))
-    return named.join(kept, "_name", "left_semi").withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+    name, copy = free_name(docs, "_name"), free_name(docs, "_copy")
+    named = docs.withColumn(name, F.concat(F.coalesce(number, F.lit("none")), F.lit("-"), F.hex(F.xxhash64("text"))))
+    kept = minhash_dedup.near_duplicate_groups(named, key=name).where("kept").select(name)
+    numbered = named.join(kept, name, "left_semi").withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+    return numbered.where(F.col(copy) == 1).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
