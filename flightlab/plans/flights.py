@@ -42,16 +42,18 @@ class FeatureSet:
 
 @dataclass
 class DelayModels:
-    lasso: object
-    glm: object
-    tree: object
-    forest: object
+    """The fitted delay models; those that were not asked for are None."""
+
+    lasso: object = None
+    glm: object = None
+    tree: object = None
+    forest: object = None
 
     def score(self, df: DataFrame) -> DataFrame:
-        """All four predictions as columns of the same rows (one projection, no join)."""
+        """The predictions of all fitted models as columns of the same rows (one projection, no join)."""
         out = df
         for m in (self.lasso, self.glm, self.tree, self.forest):
-            out = m.transform(out)
+            out = out if m is None else m.transform(out)
         return out
 
 
@@ -82,10 +84,13 @@ def test_of(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
-def fit_delay_models(train: DataFrame, lasso_iter: int = 10, concurrent: bool = True) -> DelayModels:
-    """Fit the lasso, Gaussian GLM, regression tree and random forest on the same rows.
+MODEL_NAMES = ("lasso", "glm", "tree", "forest")
+
+
+def fit_delay_models(train: DataFrame, lasso_iter: int = 10, concurrent: bool = True, names: Sequence[str] = MODEL_NAMES) -> DelayModels:
+    """Fit the lasso, Gaussian GLM, regression tree and random forest, or those of them in ``names``, on the same rows.
 
-    The four fits are independent, so by default they are submitted from four
+    The fits are independent, so by default they are submitted from four
     driver threads: Spark schedules their jobs side by side, and the light linear
     fits overlap the forest instead of waiting for it.  Seeds are fixed, so the
     fitted models do not depend on the order in which jobs run.
@@ -96,6 +101,7 @@ def fit_delay_models(train: DataFrame, lasso_iter: int = 10, concurrent: bool =
         "tree": models.decision_tree(),
         "forest": models.random_forest(),
     }
+    estimators = {name: estimators[name] for name in names}
     if not concurrent:
         return DelayModels(**{k: models.fit(e, train) for k, e in estimators.items()})
     with ThreadPoolExecutor(max_workers=len(estimators)) as pool:

@@ -20,7 +20,19 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.operators import analytics, cleaning, evaluation, features, models, profiling, upsert
+from flightlab.operators import (
+    aircraft,
+    analytics,
+    change_points,
+    cleaning,
+    evaluation,
+    features,
+    intervals,
+    models,
+    network,
+    profiling,
+    upsert,
+)
 from flightlab.operators.scoring import LinearScorer, score_takeoffs
 from flightlab.plans import flights
 from flightlab.plans.storage import materialize, new_output, table_version, write_table
@@ -82,16 +94,21 @@ def _split_rows(spark, data_dir) -> DataFrame:
     return _memo(spark, data_dir, "split", lambda: flights.split_rows(_feature_set(spark, data_dir)))
 
 
-def _models(spark, data_dir) -> flights.DelayModels:
-    def build():
-        features.check_width(_feature_set(spark, data_dir).vocab)  # the GLM solver's limit; features have none
-        return flights.fit_delay_models(flights.train_of(_split_rows(spark, data_dir)))
-
-    return _memo(spark, data_dir, "models", build)
+def _models(spark, data_dir, *names: str) -> flights.DelayModels:
+    """The delay models in ``names`` (default: all four), of which those not yet fitted are fitted side by side."""
+    names = names or flights.MODEL_NAMES
+    fitted = _memo(spark, data_dir, "models", dict)
+    missing = [name for name in names if name not in fitted]
+    if "glm" in missing:
+        features.check_width(_feature_set(spark, data_dir).vocab)  # its solver's limit; the other models have none
+    if missing:
+        found = flights.fit_delay_models(flights.train_of(_split_rows(spark, data_dir)), names=missing)
+        fitted.update({name: getattr(found, name) for name in missing})
+    return flights.DelayModels(**{name: fitted[name] for name in names})
 
 
-def _test_scored(spark, data_dir) -> DataFrame:
-    return _models(spark, data_dir).score(flights.test_of(_split_rows(spark, data_dir)))
+def _test_scored(spark, data_dir, *names: str) -> DataFrame:
+    return _models(spark, data_dir, *names).score(flights.test_of(_split_rows(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ sources and cleaning
@@ -283,6 +300,47 @@ def takeoff_message_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.takeoff_message_latency(read_table(spark, data_dir, "takeoff_feed"))
 
 
+# ------------------------------------------------------------------ aircraft and network
+
+
+def takeoff_inbound_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every take-off message the flight that last brought its aircraft in, with its delay."""
+    return aircraft.takeoff_inbound_flight(read_table(spark, data_dir, "takeoff_feed"), _raw(spark, data_dir))
+
+
+def active_aircraft_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and aircraft in service per day, month, year and overall, from sketches stored per delivered file."""
+    target = new_output(spark, "fleet_days")
+    flown = cleaning.filter_not_cancelled(cleaning.filter_positive_duration(cleaning.cast_integers(_raw(spark, data_dir))))
+    aircraft.add_fleet_deliveries(flown, target)
+    return aircraft.active_aircraft(spark, target)
+
+
+def tail_number_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered tail numbers within two edits of each flown one that the registry lacks."""
+    return aircraft.tail_number_corrections(_raw(spark, data_dir), read_table(spark, data_dir, "planes"))
+
+
+def airborne_flights_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights in the air per origin airport, at every minute in which their number changes."""
+    return network.airborne_flights_by_minute(_raw(spark, data_dir))
+
+
+def airport_delay_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all late minutes that trace back to each airport over any number of flights."""
+    return network.airport_delay_influence(_clean(spark, data_dir))
+
+
+def same_day_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest scheduled arrival between any two airports per day, and the flights it takes."""
+    return network.same_day_connections(_clean(spark, data_dir))
+
+
+def route_delay_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days between which a route's usual arrival delay shifted."""
+    return change_points.route_delay_change_points(_clean(spark, data_dir))
+
+
 # ------------------------------------------------------------------ features
 
 
@@ -390,21 +448,21 @@ def glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso prediction for every test flight."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "lasso")
     scored = m.lasso.transform(flights.test_of(_split_rows(spark, data_dir)))
     return flights.prediction_table(scored, "predictionLR")
 
 
 def lasso_training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso residual (label minus prediction) for every training flight."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "lasso")
     scored = m.lasso.transform(flights.train_of(_split_rows(spark, data_dir)))
     return scored.select("src_file", "src_line", (F.col(LABEL) - F.col("predictionLR")).alias("residuals"))
 
 
 def lasso_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R2 of the lasso on its own training flights."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "lasso")
     scored = m.lasso.transform(flights.train_of(_split_rows(spark, data_dir)))
     agg = scored.agg(*evaluation.metric_aggs(LABEL, "predictionLR"))
     return agg.select(evaluation.rmse_of().alias("rmse"), evaluation.r2_of().alias("r2"))
@@ -412,27 +470,27 @@ def lasso_training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glm_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge GLM prediction for every test flight."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "glm")
     scored = m.glm.transform(flights.test_of(_split_rows(spark, data_dir)))
     return flights.prediction_table(scored, "predictionGLR")
 
 
 def glm_training_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge GLM deviance residual for every training flight."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "glm")
     scored = m.glm.transform(flights.train_of(_split_rows(spark, data_dir)))
     return scored.select("src_file", "src_line", (F.col(LABEL) - F.col("predictionGLR")).alias("devianceResiduals"))
 
 
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression-tree prediction for every test flight."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "tree")
     return flights.prediction_table(m.tree.transform(flights.test_of(_split_rows(spark, data_dir))), "predictionDT")
 
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest prediction for every test flight."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "forest")
     return flights.prediction_table(m.forest.transform(flights.test_of(_split_rows(spark, data_dir))), "predictionRF")
 
 
@@ -445,7 +503,7 @@ def lasso_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective after each lasso iteration on the training rows: the 10-iteration fit next to
     a fit allowed to converge (up to 100 iterations)."""
     train = flights.train_of(_split_rows(spark, data_dir))
-    capped = models.objective_history(spark, _models(spark, data_dir).lasso).withColumn("max_iter", F.lit(10))
+    capped = models.objective_history(spark, _models(spark, data_dir, "lasso").lasso).withColumn("max_iter", F.lit(10))
     free = models.objective_history(spark, models.fit(models.lasso(max_iter=100), train)).withColumn(
         "max_iter", F.lit(100)
     )
@@ -455,7 +513,7 @@ def lasso_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of the 20 forest trees (split slot and threshold, or leaf value), with slot
     names and the forest's importance of each split slot."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "forest")
     path = new_output(spark, "forest_model")
     m.forest.write().save(path)
     nodes = models.forest_nodes(spark, path)
@@ -471,7 +529,7 @@ def random_forest_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest importances summed per source column (carrier, origin, destination, each number)."""
-    m = _models(spark, data_dir)
+    m = _models(spark, data_dir, "forest")
     fs = _feature_set(spark, data_dir)
     importances = models.feature_importances(spark, m.forest, fs.slot_names)
     return models.importance_by_source(importances, features.slot_names(spark, fs.vocab))
@@ -514,12 +572,12 @@ def prediction_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test flight with its lasso and GLM predictions side by side."""
-    return flights.prediction_table(_test_scored(spark, data_dir), "predictionLR", "predictionGLR")
+    return flights.prediction_table(_test_scored(spark, data_dir, "lasso", "glm"), "predictionLR", "predictionGLR")
 
 
 def join_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test flight with its tree and forest predictions side by side."""
-    return flights.prediction_table(_test_scored(spark, data_dir), "predictionDT", "predictionRF")
+    return flights.prediction_table(_test_scored(spark, data_dir, "tree", "forest"), "predictionDT", "predictionRF")
 
 
 def model_metrics_by_carrier_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,6 +628,11 @@ def late_warning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.late_warning_curve(_test_scored(spark, data_dir))
 
 
+def delay_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test flight's GLM prediction with a range that holds the true delay nine times in ten, carrier by carrier."""
+    return intervals.delay_prediction_intervals(_test_scored(spark, data_dir, "glm"), "predictionGLR")
+
+
 def yearly_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's error of models fitted on all earlier years: the drift that a random split hides."""
     features.check_width(_feature_set(spark, data_dir).vocab)

@@ -399,8 +399,46 @@ LEFT JOIN by_carrier c ON f.d = c.d AND f."UniqueCarrier" = c."UniqueCarrier"
 LEFT JOIN by_origin o ON f.d = o.d AND f."Origin" = o."Origin"
 LEFT JOIN by_route r ON f.d = r.d AND f."Origin" = r."Origin" AND f."Dest" = r."Dest" """
 
+_DATE = """TRY_CAST(printf('%04d-%02d-%02d', "Year", "Month", "DayOfMonth") AS DATE)"""
+_CLOCK = """CASE WHEN "CRSDepTime" BETWEEN 0 AND 2400 AND "CRSDepTime" % 100 < 60 THEN "CRSDepTime" // 100 * 60 + "CRSDepTime" % 100 END"""
+_DEPARTED = f"""({_DATE}::TIMESTAMP + to_minutes({_CLOCK} + "DepDelay"))"""
+
+TAKEOFF_INBOUND_FLIGHT_SQL = f"""WITH numbers AS (
+  SELECT {_CAST_SELECT}, "TailNum" AS tail, {duck_int('"ActualElapsedTime"')} AS elapsed, src_file, src_line FROM flight_records),
+arrivals AS (
+  SELECT tail, ({_DEPARTED} + to_minutes(elapsed)) AT TIME ZONE 'UTC' AS arrived_at, src_file, src_line, "ArrDelay"
+  FROM numbers WHERE "Cancelled" = 0 AND tail IS NOT NULL AND "ArrDelay" IS NOT NULL),
+takeoffs AS (SELECT DISTINCT event_id, tail_num, event_time::TIMESTAMPTZ AS event_time FROM takeoff_feed),
+found AS (
+  SELECT event_id, src_file, src_line, arrived_at, "ArrDelay",
+         row_number() OVER (PARTITION BY event_id ORDER BY arrived_at DESC NULLS LAST, src_file, src_line) AS place
+  FROM takeoffs LEFT JOIN arrivals ON tail = tail_num AND arrived_at < event_time)
+SELECT event_id, src_file, src_line, arrived_at, "ArrDelay" AS inbound_arr_delay FROM found WHERE place = 1"""
+
+AIRBORNE_FLIGHTS_BY_MINUTE_SQL = f"""WITH lines AS (SELECT DISTINCT {", ".join(_q(c) for c in RAW_COLUMNS)} FROM flight_records),
+numbers AS (SELECT {_CAST_SELECT}, {duck_int('"AirTime"')} AS air FROM lines),
+flown AS (SELECT "Origin" AS o, {_DEPARTED} + to_minutes("TaxiOut") AS up, air FROM numbers WHERE "Cancelled" = 0 AND air > 0 AND "Origin" IS NOT NULL),
+changes AS (
+  SELECT o, moment, sum(change) AS change FROM (
+    SELECT o, up AS moment, 1 AS change FROM flown UNION ALL SELECT o, up + to_minutes(air), -1 FROM flown)
+  WHERE moment IS NOT NULL GROUP BY o, moment)
+SELECT o AS "Origin", moment AT TIME ZONE 'UTC' AS minute, sum(change) OVER (PARTITION BY o ORDER BY moment)::BIGINT AS in_air FROM changes WHERE change != 0"""
+
+TAIL_NUMBER_CORRECTIONS_SQL = """WITH registry AS (SELECT DISTINCT tailnum AS registered FROM planes WHERE tailnum IS NOT NULL),
+flown AS (
+  SELECT "TailNum" AS flown_as, count(*) AS flights FROM flight_records
+  WHERE "TailNum" IS NOT NULL AND "TailNum" NOT IN (SELECT registered FROM registry) GROUP BY 1),
+near AS (
+  SELECT flown_as, registered, levenshtein(flown_as, registered)::INTEGER AS edits, flights
+  FROM flown JOIN registry ON abs(length(flown_as) - length(registered)) <= 2 WHERE levenshtein(flown_as, registered) <= 2)
+SELECT flown_as AS "TailNum", registered, edits, flights,
+       edits = min(edits) OVER (PARTITION BY flown_as) AND count(*) OVER (PARTITION BY flown_as, edits) = 1 AS nearest FROM near"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "takeoff_inbound_flight": TAKEOFF_INBOUND_FLIGHT_SQL,
+    "airborne_flights_by_minute": AIRBORNE_FLIGHTS_BY_MINUTE_SQL,
+    "tail_number_corrections": TAIL_NUMBER_CORRECTIONS_SQL,
     "raw_flight_ingest": RAW_FLIGHT_INGEST_SQL,
     "bind_flight_schema": BIND_FLIGHT_SCHEMA_SQL,
     "drop_leakage_columns": DROP_LEAKAGE_COLUMNS_SQL,

@@ -12,7 +12,9 @@ from flightlab.streaming import takeoff
 
 @pytest.fixture(scope="module")
 def clean(spark, small_dir):
-    return flights.clean_table(spark, small_dir).persist()
+    rows = flights.clean_table(spark, small_dir).persist()
+    yield rows
+    rows.unpersist()
 
 
 def test_results_follow_a_rewritten_table(spark, small_dir, tmp_path):
@@ -43,6 +45,20 @@ def test_more_codes_than_the_linear_solver_takes(spark, clean):
     assert features.slots_of_vocabulary(vocabulary).agg(F.count_distinct("slot"), F.max("slot") + 1).first() == (found.vocab.width(),) * 2
 
 
+def test_only_the_glm_refuses_wide_vectors(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/flight_records.parquet")
+    code = F.when(F.col("Origin").isNotNull(), F.concat(F.lit("made-up-"), F.xxhash64("src_file", "src_line") % 5000))
+    again = [raw.withColumn("src_line", F.col("src_line") + n * 1_000_000) for n in range(3)]
+    wide = again[0].unionByName(again[1]).unionByName(again[2]).withColumn("Origin", code)
+    wide.write.parquet(f"{tmp_path}/flight_records.parquet")
+    assert not queries.feature_width_check(spark, str(tmp_path)).first()["within_limit"]
+    tested = queries.train_test_split(spark, str(tmp_path)).where("split = 'test'").count()
+    for query in (queries.lasso_test_predictions, queries.decision_tree_predictions, queries.join_tree_predictions):
+        assert query(spark, str(tmp_path)).count() == tested
+    with pytest.raises(ValueError, match="feature width"):
+        queries.glm_test_predictions(spark, str(tmp_path))
+
+
 def test_daily_table_keeps_every_flight_once(spark, clean, tmp_path):
     table, compacted = f"{tmp_path}/daily", f"{tmp_path}/compacted"
     upsert.merge_daily_batch(clean.limit(0), table, "empty")
