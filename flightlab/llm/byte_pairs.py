@@ -141,7 +141,7 @@ class Encoder:
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """The tokens of each piece, as the bytes of 32-bit ids."""
-        out = [np.uint32(self.ranks[p]).tobytes() if p in self.ranks else b"" for p in pieces]
+        out = [self.ranks[p].to_bytes(4, "little") if p in self.ranks else b"" for p in pieces]
         size = np.array([0 if ready else len(p) for p, ready in zip(pieces, out)], np.int64)
         for i in np.flatnonzero(size > self.widest):
             out[i] = merge_long(self.byte_token[tx.as_array(pieces[i])], self.table).tobytes()
@@ -153,8 +153,11 @@ class Encoder:
                 filled = np.arange(width) < size[rows][:, None]
                 ids = np.full(filled.shape, NO_TOKEN)
                 ids[filled] = self.byte_token[tx.as_array(b"".join(pieces[i] for i in rows))]
-                for i, tokens in zip(rows, merge_rows(ids, self.table)):
-                    out[i] = tokens[tokens != NO_TOKEN].tobytes()
+                merged = merge_rows(ids, self.table)
+                tokens = merged != NO_TOKEN
+                joined, ends = merged[tokens].tobytes(), np.cumsum(tokens.sum(axis=1) * merged.itemsize).tolist()
+                for i, start, end in zip(rows.tolist(), [0, *ends], ends):
+                    out[i] = joined[start:end]
             width *= 2
         return out
 
@@ -192,12 +195,15 @@ def with_bytes(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", de
     arrow = to_arrow_schema(fields)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: piece for piece, rank in ranks.items()}
+        token = [b""] * (max(ranks.values(), default=0) + 2)  # the last one is for ids without a token
+        for piece, rank in ranks.items():
+            token[rank] = piece
         for batch in batches:
-            column, texts = batch.column(ids), []
-            for row in range(batch.num_rows):
-                known = column[row].values
-                texts.append(None if known is None else b"".join([token.get(i, b"") for i in known.to_pylist()]))
+            column = batch.column(ids)
+            known = column.values.fill_null(len(token) - 1).to_numpy()
+            known, ends = np.where((known >= 0) & (known < len(token)), known, len(token) - 1), column.offsets.to_numpy()
+            texts = [b"".join(map(token.__getitem__, known[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])]
+            texts = [text if there else None for text, there in zip(texts, column.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in arrow.names[:-1]), pa.array(texts, arrow.field(decoded).type)], schema=arrow)
 
     return encoded.mapInArrow(decode, fields)
