@@ -125,7 +125,7 @@ def near_duplicate_groups(
     kind = documents.schema[key].dataType.simpleString()
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             found = [tx.shingle_set(t).tobytes() for t in tx.byte_column(batch, "text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("component"), batch.column("places"), pa.array(found, pa.binary())],

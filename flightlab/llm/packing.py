@@ -114,7 +114,7 @@ def pack(
     def cut_and_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(tokenizer_json)
         window = OpenSequences(size, open_limit, 2 * TaskContext.get().partitionId() * TASK_SEQUENCES)
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             done = []
             for name, raw in zip(batch.column(key).to_pylist(), tx.byte_column(batch, text)):
                 ids = encode((raw or b"").decode("utf-8", "replace")) + END_OF_DOCUMENT

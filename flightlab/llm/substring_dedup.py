@@ -259,7 +259,7 @@ def without_repeats(documents: DataFrame, length: int = 200, key: str = "doc_id"
     row, column = tx.free_name(documents, "_row"), tx.free_name(documents, "_repeated_spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.small_batches(batches):
             texts = []
             for t, spans in zip(tx.byte_column(batch, text), batch.column(column).to_pylist()):
                 if spans:

@@ -121,13 +121,20 @@ def portions(texts: list[bytes | None], size: int = 4 << 20) -> Iterator[list[st
     yield held
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a worker holds few texts in several forms at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch; it returns the columns of one output batch."""
+    """Apply ``function`` to Arrow batches of limited size; it returns the columns of one output batch."""
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out = function(batch)
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
@@ -146,7 +153,7 @@ def filter_texts(df: DataFrame, column: str, keep: Callable[[list[bytes | None]]
     """The rows whose text ``keep`` wants, decided for a batch of texts at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(keep(byte_column(batch, column)), pa.bool_()))
 
     return df.mapInArrow(run, df.schema)
