@@ -9,6 +9,8 @@ DataFrames (coefficients, forest nodes, objective history).
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GeneralizedLinearRegression,
@@ -18,6 +20,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightlab.plans.storage import materialize
 from flightlab.sources.schema import LABEL
 
 FEATURES = "normFeatures"
@@ -180,24 +183,29 @@ STUMP_SCHEMA = "threshold double, left_rows bigint, right_rows bigint, left_mean
 
 
 def best_stump(df: DataFrame, feature: str, label: str = LABEL, blocks: int = 256) -> DataFrame:
-    """Exact depth-one regression tree on one numeric feature.
+    """Exact depth-one regression tree on one numeric feature, for a label of whole numbers.
 
     Candidate thresholds are midpoints between consecutive distinct values; the
     chosen one minimizes the total within-leaf squared error (smaller threshold on
-    ties).  Rows are first reduced to one (count, sum, sum of squares) row per
-    distinct value by partial aggregation.  Running sums over the distinct values
-    are then computed in two levels so that no window sees all values: values are
-    cut into ``blocks`` equal-width value ranges, sums run within each block, and
-    each block adds the totals of the blocks before it (a window over at most
-    ``blocks`` rows, broadcast back).  Only the value range (two numbers) reaches
-    the driver.
+    ties).  Rows are first reduced to one (count, sum) row per distinct value by
+    partial aggregation.  Running sums over the distinct values are then computed in
+    two levels so that no window sees all values: values are cut into ``blocks``
+    equal-width value ranges, sums run within each block, and each block adds the
+    totals of the blocks before it (a window over at most ``blocks`` rows, broadcast
+    back).
+
+    With n rows of sum s, of which l rows of sum t go left, a split lowers the error by
+    ``(t n - s l)^2 / (n l (n - l))``.  Sums are whole numbers, so splits that look equal in
+    floating point are told apart exactly.  Only those reach the driver, one at a time.
     """
     spark = df.sparkSession
-    y = F.col(label).cast("double")
-    per_value = df.where(F.col(feature).isNotNull() & F.col(label).isNotNull()).groupBy(
-        F.col(feature).cast("double").alias("v")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("ss"))
-    lo, hi = per_value.agg(F.min("v"), F.max("v")).first()
+    per_value = materialize(
+        df.where(F.col(feature).isNotNull() & F.col(label).isNotNull())
+        .groupBy(F.col(feature).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("decimal(19,0)")).cast("decimal(25,0)").alias("s")),
+        "sums_by_value",
+    )
+    lo, hi, tn, ts = per_value.agg(F.min("v"), F.max("v"), F.sum("n"), F.sum("s")).first()
     if lo is None or lo == hi:
         return spark.createDataFrame([], STUMP_SCHEMA)
     width = (hi - lo) / blocks
@@ -212,45 +220,37 @@ def best_stump(df: DataFrame, feature: str, label: str = LABEL, blocks: int = 25
         F.lead("v").over(in_block).alias("next_in_block"),
         F.sum("n").over(upto).alias("cn"),
         F.sum("s").over(upto).alias("cs"),
-        F.sum("ss").over(upto).alias("css"),
-    )
-    per_block = values.groupBy("block").agg(
-        F.sum("n").alias("bn"), F.sum("s").alias("bs"), F.sum("ss").alias("bss"), F.min("v").alias("first_v")
     )
     # At most ``blocks`` rows: the ordered window and the broadcast stay bounded.
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy()
+    per_block = values.groupBy("block").agg(F.sum("n").alias("bn"), F.sum("s").alias("bs"), F.min("v").alias("first_v"))
     offsets = per_block.select(
         "block",
         F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("on"),
-        F.coalesce(F.sum("bs").over(before), F.lit(0.0)).alias("os"),
-        F.coalesce(F.sum("bss").over(before), F.lit(0.0)).alias("oss"),
+        F.coalesce(F.sum("bs").over(before), F.lit(0)).alias("os"),
         F.lead("first_v").over(Window.orderBy("block")).alias("next_block_first"),
-        F.sum("bn").over(whole).alias("tn"),
-        F.sum("bs").over(whole).alias("ts"),
-        F.sum("bss").over(whole).alias("tss"),
     )
-    cum = local.join(F.broadcast(offsets), "block").select(
-        "v",
-        F.coalesce("next_in_block", "next_block_first").alias("next_v"),
-        (F.col("cn") + F.col("on")).alias("ln"),
-        (F.col("cs") + F.col("os")).alias("ls"),
-        (F.col("css") + F.col("oss")).alias("lss"),
-        "tn",
-        "ts",
-        "tss",
-    ).where(F.col("next_v").isNotNull())
-    rn, rs, rss = F.col("tn") - F.col("ln"), F.col("ts") - F.col("ls"), F.col("tss") - F.col("lss")
-    sse = (F.col("lss") - F.col("ls") * F.col("ls") / F.col("ln")) + (rss - rs * rs / rn)
-    scored = cum.select(
-        ((F.col("v") + F.col("next_v")) / 2).alias("threshold"),
-        F.col("ln").alias("left_rows"),
-        rn.alias("right_rows"),
-        (F.col("ls") / F.col("ln")).alias("left_mean"),
-        (rs / rn).alias("right_mean"),
-        sse.alias("sse"),
+    next_v = F.coalesce("next_in_block", "next_block_first")
+    splits = local.join(F.broadcast(offsets), "block").where(next_v.isNotNull()).select(
+        ((F.col("v") + next_v) / 2).alias("threshold"),
+        (F.col("cn") + F.col("on")).alias("left_rows"),
+        (F.col("cs") + F.col("os")).cast("decimal(25,0)").alias("left_sum"),
     )
-    # SSE differences below this precision are floating-point noise between
-    # equal splits; the smaller threshold then wins.
-    best = scored.orderBy(F.round(F.col("sse"), 6).asc(), F.col("threshold").asc()).limit(1)
-    return best.select("threshold", "left_rows", "right_rows", "left_mean", "right_mean")
+
+    left, right = F.col("left_rows"), F.lit(tn) - F.col("left_rows")
+    apart = F.abs(F.col("left_sum") * F.lit(tn).cast("decimal(13,0)") - F.lit(ts).cast("decimal(25,0)") * left.cast("decimal(13,0)"))
+    gain = F.pow(apart.cast("double"), 2) / (left.cast("double") * right.cast("double"))
+    scored = splits.withColumns({"apart": apart, "gain": gain})
+    top = scored.agg(F.max("gain")).first()[0]
+    # Splits that gain nothing are all equal, whatever their sizes.
+    size = F.when(F.col("apart") != 0, F.least(left, right))
+    near = scored.where(F.col("gain") >= top * (1 - 1e-12)).groupBy("apart", size.alias("size")).agg(
+        F.min(F.struct("threshold", "left_rows", "left_sum")).alias("split")
+    )
+
+    def rank(row):
+        l = row["split"]["left_rows"]
+        return Fraction(int(row["apart"]) ** 2, l * (tn - l)), -row["split"]["threshold"]
+
+    threshold, l, t = max(near.toLocalIterator(), key=rank)["split"]
+    return spark.createDataFrame([(threshold, l, tn - l, int(t) / l, int(ts - t) / (tn - l))], STUMP_SCHEMA)

@@ -128,6 +128,37 @@ def measure_holdouts(rows: DataFrame, key: str, holdouts: Iterable[tuple[int, Co
     return out
 
 
+def own_model_errors(fs: FeatureSet, shared, column: str = "UniqueCarrier", concurrent: int = 4) -> DataFrame:
+    """One row per code of ``column``: the test error of a GLM fitted on that code's training rows alone, and of ``shared``.
+
+    The rows are written once, with a folder for each code, so that a fit reads only its own.  What reaches the driver is a few
+    figures for each code.  An error is null without test rows; that of the own model also without training rows.
+    """
+    kept = fs.rows.select(*features.PROVENANCE, LABEL, "normFeatures", F.col(f"{column}Index").cast("int").alias("code"))
+    target = new_output(kept.sparkSession, "rows_by_code")
+    rows = write_table(features.train_test_split(kept, seed=SPLIT_SEED), target, ["code"])
+    missed = F.when(F.col("split") == "test", F.pow(F.col("predictionGLR") - F.col(LABEL), 2))
+    sides = shared.transform(rows).groupBy("code").agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
+        F.sqrt(F.avg(missed)).alias("shared_rmse"),
+    ).collect()
+
+    def measure(side):
+        own = None
+        if side["train_rows"] and side["test_rows"]:
+            mine = rows.where(F.col("code") == side["code"])
+            model = models.fit(models.gaussian_glm(), train_of(mine))
+            own = evaluation.regression_rmse(model.transform(test_of(mine)), LABEL, "predictionGLR").first()["rmse"]
+        return fs.vocab.labels[column][side["code"]], side["train_rows"], side["test_rows"], own, side["shared_rmse"]
+
+    with ThreadPoolExecutor(max_workers=concurrent) as pool:
+        measured = list(pool.map(measure, sides))
+    return kept.sparkSession.createDataFrame(
+        measured, f"{column} string, train_rows bigint, test_rows bigint, own_rmse double, shared_rmse double"
+    )
+
+
 def yearly_holdouts(rows: DataFrame) -> DataFrame:
     """For every year but the first: the models fitted on all earlier years, measured on that year."""
     years = sorted(r["Year"] for r in rows.select("Year").distinct().collect())

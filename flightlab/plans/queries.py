@@ -25,6 +25,7 @@ from flightlab.operators import (
     analytics,
     change_points,
     cleaning,
+    drift,
     evaluation,
     features,
     intervals,
@@ -33,7 +34,7 @@ from flightlab.operators import (
     profiling,
     upsert,
 )
-from flightlab.operators.scoring import LinearScorer, score_takeoffs
+from flightlab.operators.scoring import LinearScorer, score_takeoffs, takeoff_model_columns
 from flightlab.plans import flights
 from flightlab.plans.storage import materialize, new_output, table_version, write_table
 from flightlab.sources.schema import CATEGORICAL_COLUMNS, LABEL, MODEL_COLUMNS, raw_table_schema
@@ -608,6 +609,12 @@ def error_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by(_test_scored(spark, data_dir), ["UniqueCarrier"])
 
 
+def carrier_own_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error per carrier of a ridge GLM of its own and of the one shared by all carriers."""
+    shared = _models(spark, data_dir, "glm").glm
+    return flights.own_model_errors(_feature_set(spark, data_dir), shared)
+
+
 def worst_predictions_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 test flights each model misses by the most minutes."""
     return evaluation.worst_predictions(_test_scored(spark, data_dir), 20)
@@ -697,6 +704,13 @@ def takeoff_delay_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, new_output(spark, "takeoff_scores"))
 
 
+def takeoff_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's take-off messages have moved from the clean flights, per model input."""
+    feed = read_table(spark, data_dir, "takeoff_feed").dropDuplicates(["event_id"])
+    messages = takeoff_model_columns(feed.withColumn("period", F.trunc("flight_date", "month")), "period")
+    return drift.input_drift(messages, _clean(spark, data_dir)).withColumnRenamed("period", "month")
+
+
 # ------------------------------------------------------------------ keyed upserts
 
 

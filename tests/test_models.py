@@ -128,6 +128,21 @@ def test_stump_block_count_does_not_change_result(spark, blocks):
     assert tuple(models.best_stump(df, "TaxiOut", blocks=blocks).first()) == want
 
 
+def test_stump_tells_nearly_equal_splits_apart(spark):
+    # Made-up sums near 10^15: both outer splits gain the same, or one minute more on one side.
+    big = 10**9
+    rows = [(v, y) for v, y in [(1, -big), (2, 0), (3, 0), (4, big)] for _ in range(50)]
+    frame = "TaxiOut int, ArrDelay int"
+    assert models.best_stump(spark.createDataFrame(rows, frame), "TaxiOut").first()["threshold"] == 1.5
+    later = [*rows[:-1], (4, big + 1)]
+    assert models.best_stump(spark.createDataFrame(later, frame), "TaxiOut").first()["threshold"] == 3.5
+
+
+def test_stump_without_gain_takes_the_smallest_threshold(spark):
+    df = spark.createDataFrame([(v, 7) for v in (5, 1, 3, 3, 9)], "TaxiOut int, ArrDelay int")
+    assert tuple(models.best_stump(df, "TaxiOut").first()) == (2.0, 1, 4, 7.0, 7.0)
+
+
 def test_stump_needs_two_values(spark):
     df = spark.createDataFrame([(4, 1), (4, 3)], "TaxiOut int, ArrDelay int")
     assert models.best_stump(df, "TaxiOut").count() == 0
