@@ -46,6 +46,13 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary)
 
 
+def scored_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and tokens of every document under the scored pieces of the table ``pieces``; null for a null text."""
+    vocabulary = token_counts.scored_vocabulary(table(spark, data_dir, "pieces"))
+    counts = token_counts.count_tokens(table(spark, data_dir, "documents"), vocabulary, missing=None)
+    return counts.withColumnsRenamed({"n_words": "words", "n_tokens": "tokens"})
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its 200-byte strings that occur more than once."""
     return substring_dedup.removal_report(table(spark, data_dir, "documents"))

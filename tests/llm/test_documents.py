@@ -128,6 +128,35 @@ def test_draws_follow_the_hypergeometric_distribution():
         assert np.abs(found - truth).max() < 0.02
 
 
+def best_cut(word, scores, lowest):
+    """(score, tokens with a minus sign) of the best way to cut a word, found by trying all of them."""
+    if not word:
+        return 0, 0
+    options = []
+    for end in range(1, len(word) + 1):
+        score = scores.get(word[:end], lowest - 10_000_000 if end == 1 else None)
+        if score is not None:
+            rest = best_cut(word[end:], scores, lowest)
+            options.append((score + rest[0], rest[1] - 1))
+    return max(options)
+
+
+def test_scored_tokens_match_all_ways_to_cut_a_word(spark, make_documents):
+    # Made-up pieces with small whole scores, so that many cuts are equally good.
+    rnd = random.Random(4)
+    scores = {p: -rnd.randint(1, 3) for p in ("a", "b", "\u2581", "\u2581a", "ab", "ba", "aba", "abab", "\u2581ba", "bb")}
+    texts = ["".join(rnd.choice("aabb\u00e9 \u3000\x1c") for _ in range(30)) for _ in range(40)] + ["", " \n", None]
+    pieces = spark.createDataFrame(list(scores.items()), "piece string, score long")
+    found = token_counts.count_tokens(make_documents(dict(enumerate(texts))), token_counts.scored_vocabulary(pieces), missing=None)
+    got = {r["doc_id"]: (r["n_words"], r["n_tokens"]) for r in found.collect()}
+    for doc_id, text in enumerate(texts):
+        if text is None:
+            assert got[doc_id] == (None, None)
+            continue
+        words = [w for w in text.replace("\u3000", " ").replace("\n", " ").split(" ") if w]
+        assert got[doc_id] == (len(words), sum(-best_cut("\u2581" + w, scores, min(scores.values()))[1] for w in words))
+
+
 def test_packed_ids_are_those_of_the_tokenizer(make_documents, odd_texts):
     texts = odd_texts | {20 + k: " ".join(words(k, 40 * k)) for k in range(60)} | {90: "a <|endoftext|>b\n\n  c it's", 91: "long gap <|endoftext|>" + " " * 1_200_000 + "it's over"}
     path = VOCABULARY / "byte_bpe_50k.json"
