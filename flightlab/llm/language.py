@@ -28,19 +28,37 @@ _ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
 @dataclass
 class ContextTrees:
-    """Frozen code lengths of all languages over one shared set of contexts."""
+    """Frozen code lengths of all languages.
+
+    The list entry of order k holds every run of k + 1 bytes that any language has seen, as sorted
+    numbers, with the bits that each language needs for its last byte after the others; and every
+    context of k bytes, with the bits of its escape.
+    """
 
     languages: list[str]
-    symbol: np.ndarray  # byte -> symbol; rare bytes share symbol 0
-    symbols: int
-    context: np.ndarray  # the three symbols before a byte -> longest known context
-    bits: np.ndarray  # (context * symbols + symbol, language) -> code length
+    grams: list[np.ndarray]
+    bits: list[np.ndarray]  # (gram, language)
+    contexts: list[np.ndarray]
+    escapes: list[np.ndarray]  # (context, language); 0 where the language never saw the context
 
-    def code_lengths(self, data: np.ndarray) -> np.ndarray:
+    def code_lengths(self, data: np.ndarray, part: int = 1 << 20) -> np.ndarray:
         """Bits each language needs for the whole text."""
-        s = self.symbol[np.concatenate((np.full(ORDER, PAD, np.uint8), data))]
-        before = (s[:-3] * self.symbols + s[1:-2]) * self.symbols + s[2:-1]
-        return self.bits.take(self.context[before] * self.symbols + s[3:], axis=0).sum(axis=0, dtype=np.float64)
+        padded = np.concatenate((np.full(ORDER, PAD, np.uint8), data))
+        return sum(
+            (self._bits_of(gram_codes(padded[k : k + part + ORDER])) for k in range(0, len(data), part)),
+            np.zeros(len(self.languages)),
+        )
+
+    def _bits_of(self, codes: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(self.languages))
+        for order in range(ORDER, -1, -1):
+            codes = suffix(codes, order + 1)
+            at, seen = find(self.grams[order], codes)
+            total += self.bits[order].take(at[seen], axis=0).sum(axis=0, dtype=np.float64)
+            codes = codes[~seen]  # new after this context: escape to the next shorter one
+            at, seen = find(self.contexts[order], codes >> 8)
+            total += self.escapes[order].take(at[seen], axis=0).sum(axis=0, dtype=np.float64)
+        return total + 8.0 * len(codes)
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The most probable language and its posterior under equal priors."""
@@ -58,60 +76,56 @@ def has_letter(text: bytes | None) -> bool:
     return bool(_ASCII_LETTER[tx.as_array(text)].any()) or any(c.isalpha() for c in text.decode("utf-8", "replace"))
 
 
-def fit(samples: Iterable[tuple[str, bytes]], max_symbols: int = 112, max_contexts: int = 16_384) -> ContextTrees:
+def gram_codes(data: np.ndarray) -> np.ndarray:
+    """Each byte with the three before it, as one number; the first three bytes are only context."""
+    d = data.astype(np.uint32)
+    return d[:-3] << 24 | d[1:-2] << 16 | d[2:-1] << 8 | d[3:]
+
+
+def suffix(codes: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each code."""
+    return codes & np.uint32((1 << 8 * length) - 1)
+
+
+def find(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position of each code among the sorted ``known`` ones, and whether it is one of them."""
+    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    return at, known[at] == codes
+
+
+def fit(samples: Iterable[tuple[str, bytes]]) -> ContextTrees:
     """Count the context trees of every language in ``samples`` and tabulate their code lengths.
 
-    ``max_contexts`` bounds the contexts kept of each order (the most frequent ones).
+    Every context and byte of the samples is kept, so the tables grow with the samples alone.
     """
-    by_language: dict[str, list[bytes]] = {}
+    by_language: dict[str, list[np.ndarray]] = {}
     for language, text in samples:
-        by_language.setdefault(language, []).append(b" " * ORDER + text)
+        if text:
+            by_language.setdefault(language, []).append(gram_codes(tx.as_array(b" " * ORDER + text)))
     languages = sorted(by_language)
-    if not languages:
-        return ContextTrees([], np.zeros(256, np.int64), 1, np.zeros(1, np.int64), np.zeros((1, 0), np.float32))
-
-    joined = {k: tx.as_array(b"".join(v)) for k, v in by_language.items()}
-    frequency = sum(np.bincount(d, minlength=256) for d in joined.values())
-    frequency[PAD] += 1
-    own = np.sort(np.argsort(-frequency, kind="stable")[: max_symbols - 1])
-    own = own[frequency[own] > 0]
-    symbol = np.zeros(256, np.int64)
-    symbol[own] = np.arange(1, len(own) + 1)
-    n = len(own) + 1
-
-    grams = {}  # language -> code of each byte with the three before it
-    for language, data in joined.items():
-        s = symbol[data]
-        grams[language] = ((s[:-3] * n + s[1:-2]) * n + s[2:-1]) * n + s[3:]
-
-    context = np.zeros(n**ORDER, np.int64)
-    known, shorter, first = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], [0]
-    for order in range(1, ORDER + 1):
-        seen, count = np.unique(np.concatenate([g // n % n**order for g in grams.values()]), return_counts=True)
-        seen = np.sort(seen[np.argsort(-count, kind="stable")[:max_contexts]])
-        first.append(first[-1] + len(known[-1]))
-        known.append(seen)
-        shorter.append(context[seen])
-        context.reshape(-1, n**order)[:, seen] = first[-1] + np.arange(len(seen))
-
-    bits = np.zeros((first[-1] + len(known[-1]), n, len(languages)), np.float32)
-    uniform = np.full(n, 8.0)
-    uniform[0] += np.log2(max(1, 256 - len(own)))  # which of the bytes that share symbol 0
-    for k, language in enumerate(languages):
-        for order in range(ORDER + 1):
-            pairs, count = np.unique(grams[language] % n ** (order + 1), return_counts=True)
-            at = np.searchsorted(known[order], pairs // n)
-            at[at == len(known[order])] = 0
-            held = known[order][at] == pairs // n
-            counts = np.zeros((len(known[order]), n))
-            counts[at[held], pairs[held] % n] = count[held]
-            total, distinct = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            below = uniform[None, :] if order == 0 else bits[shorter[order], :, k]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                coded = np.where(counts > 0, -np.log2(counts / (total + distinct)), below - np.log2(distinct / (total + distinct)))
-            rows = slice(first[order], first[order] + len(known[order]))
-            bits[rows, :, k] = np.where(total > 0, coded, below)
-    return ContextTrees(languages, symbol, n, context, bits.reshape(-1, len(languages)))
+    trees = ContextTrees(languages, [], [], [], [])
+    codes = [np.concatenate(by_language[k]) for k in languages]
+    for order in range(ORDER + 1 if languages else 0):
+        counted = [np.unique(suffix(c, order + 1), return_counts=True) for c in codes]
+        grams = np.unique(np.concatenate([seen for seen, _ in counted]))
+        contexts, context = np.unique(grams >> 8, return_inverse=True)
+        bits = np.full((len(grams), len(languages)), 8.0, np.float32)  # below order 0 all bytes are alike
+        if order:
+            bits = trees.bits[-1][find(trees.grams[-1], suffix(grams, order))[0]]
+        escapes = np.zeros((len(contexts), len(languages)), np.float32)
+        for k, (seen, count) in enumerate(counted):
+            at = find(grams, seen)[0]
+            total = np.bincount(context[at], count, len(contexts))
+            distinct = np.bincount(context[at], minlength=len(contexts))
+            met = total > 0
+            escapes[met, k] = -np.log2(distinct[met] / (total + distinct)[met])
+            bits[:, k] += escapes[context, k]
+            bits[at, k] = -np.log2(count / (total + distinct)[context[at]])
+        trees.grams.append(grams)
+        trees.bits.append(bits)
+        trees.contexts.append(contexts)
+        trees.escapes.append(escapes)
+    return trees
 
 
 def identify(documents: DataFrame, trees: ContextTrees, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -61,6 +61,43 @@ def test_code_lengths_follow_the_escape_rule():
     assert trees.predict(b"ababab")[0] == "a" and trees.predict(b"12 !")[0] == "und" and trees.predict(None) == ("und", 0.0)
 
 
+def plain_code_length(samples, text):
+    """The escape rule with a dictionary of counts for every context."""
+    counts = defaultdict(Counter)
+    for sample in samples:
+        for at, byte in enumerate(sample):
+            before = (b"   " + sample)[at : at + 3]
+            for order in range(4):
+                counts[before[3 - order :]][byte] += 1
+    bits = 0.0
+    for at, byte in enumerate(text):
+        before = (b"   " + text)[at : at + 3]
+        for order in (3, 2, 1, 0, None):
+            if order is None:
+                bits += 8
+                break
+            seen = counts.get(before[3 - order :])
+            if seen and byte in seen:
+                bits -= math.log2(seen[byte] / (seen.total() + len(seen)))
+                break
+            if seen:
+                bits -= math.log2(len(seen) / (seen.total() + len(seen)))
+    return bits
+
+
+def test_code_lengths_match_a_plain_count_of_many_contexts():
+    # Made-up bytes: far more contexts than letters of any language form.
+    random_ = np.random.default_rng(3)
+    samples = [("a", random_.integers(0, 60, 30_000).astype(np.uint8).tobytes()), ("b", random_.integers(30, 250, 9_000).astype(np.uint8).tobytes())]
+    samples += [("a", b"xy"), ("b", b""), ("c", b"")]
+    trees = language.fit(samples)
+    assert trees.languages == ["a", "b"] and len(trees.contexts[3]) > 30_000
+    text = samples[0][1][:500] + samples[1][1][:500] + bytes(range(256))
+    want = [plain_code_length([t for name, t in samples if name == k], text) for k in "ab"]
+    assert trees.code_lengths(tx.as_array(text)) == pytest.approx(want, rel=1e-5)
+    assert trees.code_lengths(tx.as_array(text), part=7) == pytest.approx(want, rel=1e-5)
+
+
 def test_tag_probabilities_match_enumeration():
     emission, pairs = np.array([0.5, -1.0, 2.0, 0.1, 0.7]), np.array([[0.3, -0.7], [0.2, 1.1]])
     forward, backward = toxicity.messages(emission, np.array([4, 1]), pairs)
