@@ -68,9 +68,14 @@ def raw_column_quality(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines whose 29 fields occur more than once (null equals null), with counts."""
+    """Raw lines whose 29 fields occur more than once (null equals null), with counts.
+
+    A first pass counts a 64-bit hash of each line, so that whole lines are grouped only where the hash is repeated.
+    """
+    lines = raw.where(~F.col("Year").eqNullSafe("Year")).withColumn("line_hash", F.xxhash64(*RAW_COLUMNS))
+    repeated = lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
-        raw.where(~F.col("Year").eqNullSafe("Year"))
+        lines.join(repeated, "line_hash", "left_semi")
         .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("src_file").alias("files"))
         .where(F.col("copies") > 1)

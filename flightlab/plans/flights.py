@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,21 +189,23 @@ def tune_delay_models(rows: DataFrame, folds: int = 3, seed: int = SPLIT_SEED) -
     test = test_of(rows)
     results = []
     for (name, prediction), (estimator, parameter, values) in zip(evaluation.ALGORITHMS, models.tuning_grid()):
-        search = CrossValidator(
-            estimator=estimator,
-            estimatorParamMaps=ParamGridBuilder().addGrid(estimator.getParam(parameter), values).build(),
-            evaluator=RegressionEvaluator(labelCol=LABEL, predictionCol=prediction, metricName="rmse"),
-            numFolds=folds,
-            foldCol="fold",
-            parallelism=len(values),
-        )
-        found = search.fit(train)
-        best = min(range(len(values)), key=lambda i: (found.avgMetrics[i], values[i]))
-        error = evaluation.regression_rmse(found.bestModel.transform(test), LABEL, prediction).first()["rmse"]
-        results += [
-            (name, parameter, float(v), float(found.avgMetrics[i]), i == best, error if i == best else None)
-            for i, v in enumerate(values)
-        ]
+
+        def error_of(value, learn, check):
+            model = estimator.fit(learn, {estimator.getParam(parameter): value})
+            return evaluation.regression_rmse(model.transform(check), LABEL, prediction).first()["rmse"]
+
+        def fold_error(run):
+            value, k = run
+            return error_of(value, train.where(F.col("fold") != k), train.where(F.col("fold") == k))
+
+        runs = [(v, k) for v in values for k in range(folds)]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            errors = dict(zip(runs, pool.map(fold_error, runs)))
+        # A fold without rows has no error.
+        means = {v: fmean(errors[v, k] for k in range(folds) if errors[v, k] is not None) for v in values}
+        best = min(values, key=lambda v: (means[v], v))
+        error = error_of(best, train, test)
+        results += [(name, parameter, float(v), means[v], v == best, error if v == best else None) for v in values]
     return rows.sparkSession.createDataFrame(
         results, "Algorithm string, parameter string, value double, cv_rmse double, best boolean, test_rmse double"
     )
