@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from flightlab.operators import cleaning, profiling
@@ -107,3 +109,11 @@ def test_fitting_on_no_rows_is_a_clear_error(spark):
     empty = spark.createDataFrame([], "normFeatures array<double>, ArrDelay double")
     with pytest.raises(ValueError, match="no training rows"):
         models.fit(models.gaussian_glm(), empty)
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark):
+    # The JVM only interprets methods of more than 8,000 bytes.
+    columns = ", ".join(f"{c} string" for c in [*RAW_COLUMNS, "src_file", "src_line"])
+    plan = cleaning.clean_flights(spark.createDataFrame([], columns))._jdf.queryExecution()
+    code = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", code))
