@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,12 +81,15 @@ def airport_delay_influence(clean: DataFrame, passed_on: float = 0.85, precision
     return airports.join(total, "airport").select("airport", (F.col("total") / F.lit(everything)).alias("influence"), "late_minutes_out", "late_minutes_in")
 
 
+UNREACHED = 1 << 30
+
+
 def same_day_connections(clean: DataFrame, change_minutes: int = 30) -> DataFrame:
     """Earliest scheduled arrival of each airport reached from each other one, per day, and the flights it takes.
 
-    Round k extends what round k - 1 reached or reached earlier by one more flight, so the number of flights of an
-    arrival is the round that first gave it.  Days are independent, and of the flights between two airports only
-    those that no later one overtakes are kept.
+    Days are independent: each is a group of its own, in which the timetable is gone through once, from morning to
+    night.  Of the flights between two airports only those that no later one overtakes are kept, so a day's group is
+    bounded by its routes, however many flights there are.
     """
     legs = (
         clean.select(flight_date().alias("flight_date"), "Origin", "Dest", clock_minutes("CRSDepTime").alias("departs"), clock_minutes("CRSArrTime").alias("arrives"))
@@ -90,21 +98,45 @@ def same_day_connections(clean: DataFrame, change_minutes: int = 30) -> DataFram
     )
     later = Window.partitionBy("flight_date", "Origin", "Dest").orderBy(F.col("departs").desc()).rowsBetween(Window.unboundedPreceding, -1)
     legs = legs.withColumn("overtaken", F.min("arrives").over(later)).where("overtaken IS NULL OR arrives < overtaken").drop("overtaken")
-    legs = materialize(legs, "timetable", reliable=True)
-
-    route = ["flight_date", "Origin", "Dest"]
-    best = materialize(legs.where("Origin != Dest").groupBy(*route).agg(F.min("arrives").alias("arrives")).withColumn("flights", F.lit(1)), "connections", reliable=True)
-    onward = legs.select("flight_date", F.col("Origin").alias("change"), F.col("Dest").alias("to"), "departs", F.col("arrives").alias("later"))
-    rounds = 1
-    while not best.where(F.col("flights") == rounds).isEmpty():
-        reached = best.where(F.col("flights") == rounds).withColumnRenamed("Dest", "change")
-        caught = (F.col("departs") >= F.col("arrives") + change_minutes) & (F.col("to") != F.col("Origin"))
-        rounds += 1
-        further = (
-            reached.join(onward, ["flight_date", "change"]).where(caught)
-            .groupBy("flight_date", "Origin", F.col("to").alias("Dest")).agg(F.min("later").alias("arrives")).withColumn("flights", F.lit(rounds))
-        )
-        first = F.min(F.struct("arrives", "flights")).alias("best")  # an equal arrival keeps its fewer flights
-        best = materialize(best.unionByName(further).groupBy(*route).agg(first).select(*route, "best.*"), "connections", reliable=True)
-    arrival = F.floor(F.col("arrives") / 60) * 100 + F.col("arrives") % 60
-    return best.select(*route, arrival.cast("int").alias("arrival"), F.col("flights").cast("int").alias("flights"))
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        day = pa.Table.from_batches(batches)
+        airports = pc.unique(pa.chunked_array([*day["Origin"].chunks, *day["Dest"].chunks]))
+        origin, dest = (pc.index_in(day[c], airports).to_numpy() for c in ("Origin", "Dest"))
+        for start, arrives, flights in earliest_arrivals(origin, dest, day["departs"].to_numpy(), day["arrives"].to_numpy(), change_minutes):
+            to, at = np.nonzero(arrives)
+            hhmm = arrives[to, at] // 60 * 100 + arrives[to, at] % 60
+            columns = [pa.repeat(day["flight_date"][0], len(to)), airports.take(pa.array(at + start)), airports.take(pa.array(to)), hhmm, flights[to, at]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["flight_date", "Origin", "Dest", "arrival", "flights"])
+
+    return legs.groupBy("flight_date").applyInArrow(connect, "flight_date date, Origin string, Dest string, arrival int, flights int")
+
+
+def earliest_arrivals(
+    origin: np.ndarray, dest: np.ndarray, departs: np.ndarray, arrives: np.ndarray, change_minutes: int, block: int = 512
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First arrival (0: none) and its fewest flights by [airport, start], for ``block`` starting airports at a time.
+
+    Airports are numbers from 0.  Every flight is met twice: when it leaves, with the fewest flights that reach it from
+    each start, and when its passengers can change, from when on that number holds for the airport.
+    """
+    n = int(max(origin.max(), dest.max())) + 1
+    minutes = np.concatenate([departs, arrives + change_minutes])
+    leaves = np.repeat([1, 0], len(departs))  # a change that is just long enough comes first
+    events = [divmod(int(e), len(departs)) for e in np.lexsort([leaves, minutes])]
+    origin, dest, arrives = origin.tolist(), dest.tolist(), arrives.tolist()
+    for start in range(0, n, block):
+        size = min(block, n - start)
+        changes = np.full((n, size), UNREACHED, np.int32)  # flights taken until one can leave from an airport
+        changes[np.arange(start, start + size), np.arange(size)] = 0
+        best = np.full((n, size), UNREACHED, np.int32)  # arrival and, in the lower 16 bits, its flights
+        on_the_way = {}
+        for ready, leg in events:
+            if ready:
+                np.minimum(changes[dest[leg]], on_the_way.pop(leg), out=changes[dest[leg]])
+            else:
+                taken = on_the_way[leg] = changes[origin[leg]] + 1
+                np.minimum(best[dest[leg]], taken + (arrives[leg] << 16), out=best[dest[leg]])
+        best[np.arange(start, start + size), np.arange(size)] = UNREACHED
+        best[best >= UNREACHED] = 0
+        yield start, best >> 16, best & 0xFFFF

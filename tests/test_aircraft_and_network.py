@@ -100,6 +100,17 @@ def test_connections_match_a_search_over_itineraries(spark):
     assert {(r["flight_date"].day, r["Origin"], r["Dest"]): (clock(r["arrival"]), r["flights"]) for r in found} == best
 
 
+def test_busy_day_is_searched_in_blocks_of_airports():
+    # A made-up chain of 40 airports: one flight a minute later than the change allows, the last one a minute too early.
+    stops = np.arange(40)
+    departs = stops * 32 + 1
+    departs[-1] -= 3
+    found = {}
+    for start, arrives, flights in network.earliest_arrivals(stops, stops + 1, departs, departs + 1, change_minutes=30, block=7):
+        found |= {(start + o, d): (arrives[d, o], flights[d, o]) for d, o in zip(*np.nonzero(arrives))}
+    assert found == {(o, d): (departs[d - 1] + 1, d - o) for d in range(1, 41) for o in range(d) if d < 40 or o == 39}
+
+
 def test_best_cuts_match_all_cuttings():
     random_ = np.random.default_rng(4)
     for trial in range(60):
