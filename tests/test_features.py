@@ -3,6 +3,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from flightlab.operators import features
+from flightlab.plans import queries
 
 # Made-up category values: c is most frequent, a and b tie and go by code point.
 CODES = ["b", "b", "a", "a", "c", "c", "c"]
@@ -107,3 +108,9 @@ def test_inspect_matches_dense_vectors(spark):
         for r in features.inspect_features(encoded, vocab).collect()
     ]
     assert sorted(got) == sorted(want)
+
+
+def test_slot_names_read_the_counted_codes(spark, small_dir):
+    # The names come in several parts; none of them reads the flights again.
+    files = queries.feature_slot_names(spark, small_dir).inputFiles()
+    assert files and all("/vocabulary/" in f for f in files)
