@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from flightlab.operators import models
+from flightlab.operators import models, trees
 
 
 def _step_rows(n=900):
@@ -16,7 +16,7 @@ def _step_rows(n=900):
 
 def test_tree_predicts_as_that_of_mllib(spark):
     df = spark.createDataFrame(_step_rows(), ["normFeatures", "ArrDelay"])
-    mine, theirs = models.fit(models.decision_tree(), df), models.decision_tree().fit(df)
+    mine, theirs = trees.grow(models.decision_tree(), df), models.decision_tree().fit(df)
     want = [r["predictionDT"] for r in theirs.transform(df).collect()]
     assert [r["predictionDT"] for r in mine.transform(df).collect()] == pytest.approx(want)
     assert mine.featureImportances.toArray() == pytest.approx(theirs.featureImportances.toArray())
@@ -37,10 +37,10 @@ def test_empty_slots_take_no_room(spark, estimator):
 
 def test_equal_labels_make_a_single_leaf(spark):
     df = spark.createDataFrame([(Vectors.dense([float(i), 0.0]), 0.1) for i in range(50)], ["normFeatures", "ArrDelay"])
-    tree = models.fit(models.decision_tree(), df)
+    tree = trees.grow(models.decision_tree(), df)
     assert tree.numNodes == 1 and tree.predict(Vectors.dense([1.0, 0.0])) == pytest.approx(0.1)
 
 
 def test_vectors_without_entries_make_a_single_leaf(spark):
     df = spark.createDataFrame([(Vectors.sparse(3, {}), float(i)) for i in range(5)], ["normFeatures", "ArrDelay"])
-    assert models.fit(models.decision_tree(), df).predict(Vectors.sparse(3, {})) == pytest.approx(2.0)
+    assert trees.grow(models.decision_tree(), df).predict(Vectors.sparse(3, {})) == pytest.approx(2.0)
