@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flightlab.functions.dates import flight_date
 from flightlab.functions.integers import parse_int
+from flightlab.plans.storage import materialize
 
 # Reported causes of an arrival delay and the name of each one's minutes in the summary.
 DELAY_CAUSES = {
@@ -298,13 +299,17 @@ def flight_history_features(clean: DataFrame, days: int = 28) -> DataFrame:
     daily sums, at most one row per calendar day and group, and the flights are
     shuffled once, to pick up the three histories of their day.  A flight whose date does
     not exist keeps its row, with empty histories.
+
+    The flights and their daily sums are stored, so the lines are parsed and summed once.
     """
     key = ["day", "UniqueCarrier", "Origin", "Dest"]
-    rows = clean.withColumn("day", F.unix_date(flight_date()))
-    daily = (
+    dated = clean.withColumn("day", F.unix_date(flight_date()))
+    rows = materialize(dated.select("src_file", "src_line", *key, "ArrDelay"), "dated_flights")
+    daily = materialize(
         rows.where(F.col("day").isNotNull())
         .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("ArrDelay").alias("delay"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("ArrDelay").alias("delay")),
+        "daily_delays",
     )
     known = daily.select(*key)
     for name, group in HISTORY_GROUPS.items():

@@ -13,7 +13,7 @@ CASES = [
     ("12.", 12), (".5", 0), ("-.5", 0), (".", 0), ("12.0", 12), ("1e2", None), ("1_000", None),
     ("0x10", None), ("-", None), ("12.x", None), ("-2147483648", -2147483648),
     ("2147483647", 2147483647), ("00000000000000000042", 42), ("99999999999", None), ("+-1", None),
-    ("1 2", None), ("abc", None),
+    ("1 2", None), ("abc", None), ("\t12", None), ("12\x7f", None), ("!", None), ("~1", None), ("12é", None),
 ]
 
 

@@ -38,3 +38,9 @@ def test_plan_has_no_pairwise_join_or_python(spark, small_dir, name):
     # on a single ordering; only bounded results (a top-k or a final order of
     # aggregates) may be ordered.
     assert "Sort [" not in plan or "Exchange rangepartitioning" not in plan or name in {"delay_model_comparison"}
+
+
+@pytest.mark.parametrize("name", ["flight_history_features", "takeoff_inbound_flight"])
+def test_flights_used_several_times_are_parsed_once(spark, small_dir, name):
+    files = getattr(queries, name)(spark, small_dir).inputFiles()
+    assert files and not any("flight_records" in f for f in files)
