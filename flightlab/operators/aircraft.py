@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlab.functions.dates import departure_minute, flight_date
 from flightlab.functions.integers import parse_int
 from flightlab.operators.cleaning import cast_integers
+from flightlab.plans.storage import materialize
 
 DAY_MICROS = 86_400_000_000
 
@@ -60,7 +61,9 @@ def latest_before(
 def takeoff_inbound_flight(feed: DataFrame, raw: DataFrame) -> DataFrame:
     """For every take-off message the flight that last brought its aircraft in, however long ago."""
     takeoffs = feed.dropDuplicates(["event_id"]).select("event_id", "event_time", F.col("tail_num").alias("TailNum"))
-    found = latest_before(takeoffs, arrivals(raw), "TailNum", "event_time", "arrived_at", ["src_file", "src_line"])
+    # Both are read more than once; stored, the lines are parsed and the messages compared once.
+    takeoffs, arrived = materialize(takeoffs, "takeoffs"), materialize(arrivals(raw), "arrivals")
+    found = latest_before(takeoffs, arrived, "TailNum", "event_time", "arrived_at", ["src_file", "src_line"])
     inbound = F.col("latest")
     return found.select(
         "event_id", *(inbound[c].alias(c) for c in ("src_file", "src_line", "arrived_at")), inbound["ArrDelay"].alias("inbound_arr_delay")
