@@ -44,3 +44,15 @@ def test_equal_labels_make_a_single_leaf(spark):
 def test_vectors_without_entries_make_a_single_leaf(spark):
     df = spark.createDataFrame([(Vectors.sparse(3, {}), float(i)) for i in range(5)], ["normFeatures", "ArrDelay"])
     assert trees.grow(models.decision_tree(), df).predict(Vectors.sparse(3, {})) == pytest.approx(2.0)
+
+
+def test_models_grown_together_equal_those_grown_alone(spark, monkeypatch):
+    df = spark.createDataFrame(_step_rows(), ["normFeatures", "ArrDelay"]).coalesce(1)
+    estimators = [models.decision_tree(), models.random_forest()]
+    alone = [trees.grow(e, df).toDebugString.split("\n", 1)[1] for e in estimators]
+    monkeypatch.setattr(models, "MAX_DENSE_BINS", 0)
+    passes = []
+    monkeypatch.setattr(trees, "sum_up", lambda *a, _sum_up=trees.sum_up: passes.append(a) or _sum_up(*a))
+    together = models.fit_trees(estimators, df)
+    assert [m.toDebugString.split("\n", 1)[1] for m in together] == alone
+    assert len(passes) == 6  # one for each level, whatever the number of models
